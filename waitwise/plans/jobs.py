@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitwise.operators import reports, scores, transform
+from waitwise.operators import approx, audits, calendar, mergers, reports, scores, transform
 from waitwise.sources import releases
 from waitwise.sources.tables import ReleaseTables, read_release_tables, row_count
 
@@ -152,3 +152,64 @@ def rtt_part_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.headline_kpis(Pipeline(spark, base_dir).facts())
+
+
+# --- successions -----------------------------------------------------------
+
+def merger_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = Pipeline(spark, base_dir)
+    return mergers.merger_flags(p.raw(), p.tables.successions, p.register_bound())
+
+
+def resolve_successor_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = Pipeline(spark, base_dir)
+    return mergers.resolve_successor_chains(p.tables.successions, p.register_bound())
+
+
+def merger_adjusted_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mergers.merger_adjusted_series(Pipeline(spark, base_dir).facts())
+
+
+def adjusted_backlog_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mergers.adjusted_backlog_growth(mergers.merger_adjusted_series(Pipeline(spark, base_dir).facts()))
+
+
+def adjusted_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scores.rollup_risk_scores(mergers.merger_adjusted_series(Pipeline(spark, base_dir).facts()))
+
+
+# --- audits and timeliness ----------------------------------------------------
+
+def duplicate_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.duplicate_key_audit(Pipeline(spark, base_dir).facts())
+
+
+def series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.series_gaps(Pipeline(spark, base_dir).facts())
+
+
+def provider_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.provider_name_variants(Pipeline(spark, base_dir).facts())
+
+
+def release_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = Pipeline(spark, base_dir)
+    return calendar.release_calendar(p.tables.files, p.raw())
+
+
+def late_releases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.late_releases(read_release_tables(spark, base_dir).files)
+
+
+def revision_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.revision_diff(read_release_tables(spark, base_dir))
+
+
+# --- approximate dashboards -----------------------------------------------------
+
+def provider_performance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.provider_performance_quantiles(reports.provider_trend(Pipeline(spark, base_dir).facts()))
+
+
+def approx_active_providers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_active_providers(Pipeline(spark, base_dir).facts())

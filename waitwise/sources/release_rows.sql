@@ -53,9 +53,10 @@ landing_status AS (
 raw_fields AS (
     SELECT s.source_file, l.line_no, s.mapped, s.header_names,
            list_transform(
-               regexp_extract_all(regexp_replace(l.line, '\r$', ''), '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
-               lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
-                         THEN nullif(replace(substr(x, 2, length(x) - 2), '""', '"'), '')
+               regexp_extract_all(regexp_replace(l.line, '\r$', ''), '((?:"[^"]*(?:""[^"]*)*")?[^,]*)(?:,|$)', 1),
+               lambda x: CASE WHEN regexp_full_match(x, '"[^"]*(?:""[^"]*)*".*', 's')
+                         THEN nullif(replace(regexp_extract(x, '^"([^"]*(?:""[^"]*)*)"', 1), '""', '"')
+                                     || regexp_extract(x, '^"[^"]*(?:""[^"]*)*"(.*)$', 1, 's'), '')
                          ELSE nullif(x, '') END) AS v
     FROM release_lines l JOIN landing_status s USING (file_id)
     WHERE s.reason IS NULL AND l.line_no > 1

@@ -66,9 +66,15 @@ RELEASE_NAME_PATTERN = r"(?s)^RTT_.*\.csv$"
 # A dated release name RTT_<yyyy>_<MM>_<publisher>.csv.
 DATED_NAME_PATTERN = r"(?s)^RTT_([0-9]{4})_([0-9]{2})_(.*)\.csv$"
 
-# One CSV field (after a comma or at the start): a double-quoted field with
-# "" for a quote, or anything up to the next comma.
-_FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# One CSV field and the comma that ends it (or the end of the line): an
+# optional double-quoted part ("" inside it is a quote, commas are data)
+# followed by any text up to the next comma. Every match but the last
+# consumes a comma, so no field is ever skipped; a line without a trailing
+# comma yields one extra empty match at its end, past the header's last column.
+_FIELD_PATTERN = r'((?:"[^"]*(?:""[^"]*)*")?[^,]*)(?:,|$)'
+# A field that starts with a quoted part: group 1 is its inside, group 2 any
+# text after the closing quote (kept as it is, as CSV readers do).
+_QUOTED_FIELD = r'(?s)^"([^"]*(?:""[^"]*)*)"(.*)$'
 
 
 def is_release_name(name: Column) -> Column:
@@ -173,32 +179,36 @@ def used_landings(tables: ReleaseTables) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    """Strip the enclosing quotes of a quoted field and undouble inner quotes."""
-    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
+    """The value of a CSV field: quotes removed, doubled quotes undoubled, empty as null."""
+    inner = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    value = F.concat(inner, F.regexp_extract(field, _QUOTED_FIELD, 2))
+    quoted = field.startswith('"') & field.rlike(_QUOTED_FIELD)
+    return F.when(quoted, F.nullif(value, F.lit(""))).otherwise(F.nullif(field, F.lit("")))
 
 
-def parse_landing_lines(lines: DataFrame, landings: DataFrame, landing_bound: int) -> DataFrame:
+def parse_landing_lines(lines: DataFrame, landings: DataFrame, landing_bound: int,
+                        keep_file_id: bool = False) -> DataFrame:
     """Raw text rows of the data lines (line_no > 1) of ``landings``.
 
     ``landings`` carries file_id, source_file and the ``pos_*`` columns of
     :func:`landing_headers`; ``landing_bound`` is an upper bound on its rows,
     used to decide whether it may be broadcast. Fields are CSV with double
     quotes, matched to columns by header position; a trailing carriage return
-    is dropped; values stay untrimmed; empty fields are null.
+    is dropped; values stay untrimmed; empty fields are null. With
+    ``keep_file_id`` the landing's file_id is kept as the first column.
     """
+    ids = ["file_id"] if keep_file_id else []
     pos_cols = [f"pos_{col}" for col, _ in RAW_FIELDS]
     side = broadcast_if_bounded(landings.select("file_id", "source_file", *pos_cols), landing_bound)
     data = lines.where(F.col("line_no") > 1).join(side, "file_id")
     text = F.regexp_replace("line", r"\r\z", "")
-    split = data.select("source_file", "line_no", *pos_cols,
+    split = data.select(*ids, "source_file", "line_no", *pos_cols,
                         F.regexp_extract_all(text, F.lit(_FIELD_PATTERN), F.lit(1)).alias("_fields"))
     # The split is evaluated once per line; each field is then picked by position.
     picked = with_staged(split, {
         col: F.when(F.col(f"pos_{col}") > 0, F.try_element_at("_fields", F.col(f"pos_{col}")))
-        for col, _ in RAW_FIELDS}, keep=["source_file", "line_no"])
-    return picked.select("source_file", "line_no", *[_unquote(F.col(col)).alias(col) for col, _ in RAW_FIELDS])
+        for col, _ in RAW_FIELDS}, keep=[*ids, "source_file", "line_no"])
+    return picked.select(*ids, "source_file", "line_no", *[_unquote(F.col(col)).alias(col) for col, _ in RAW_FIELDS])
 
 
 def ingest_releases(tables: ReleaseTables) -> DataFrame:
