@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitwise.operators import approx, audits, calendar, mergers, reports, scores, transform
+from waitwise.operators import approx, audits, calendar, forecast, mergers, reports, scores, transform
 from waitwise.sources import releases
 from waitwise.sources.tables import ReleaseTables, read_release_tables, row_count
 
@@ -213,3 +213,55 @@ def provider_performance_quantiles(spark: SparkSession, base_dir: str) -> DataFr
 
 def approx_active_providers(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_active_providers(Pipeline(spark, base_dir).facts())
+
+
+# --- forecasting -------------------------------------------------------------------
+
+def monthly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.monthly_series(Pipeline(spark, base_dir).facts())
+
+
+def monthly_rate_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.monthly_rate_series(Pipeline(spark, base_dir).facts())
+
+
+def provider_monthly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.provider_monthly_series(Pipeline(spark, base_dir).facts())
+
+
+def future_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    panel = forecast.provider_monthly_series(Pipeline(spark, base_dir).facts())
+    return forecast.future_frame(panel, forecast.PANEL_KEYS)
+
+
+def forecast_design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_design_matrix(forecast.national_series(Pipeline(spark, base_dir).facts()))
+
+
+def forecast_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    facts = Pipeline(spark, base_dir).facts()
+    national = forecast.forecast_fit(forecast.national_series(facts), ["series"])
+    return national
+
+
+def forecast_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+    series = forecast.national_series(Pipeline(spark, base_dir).facts())
+    coefs = forecast.forecast_fit(series, ["series"])
+    return forecast.forecast_predict(forecast.future_frame(series, ["series"]), coefs, ["series"])
+
+
+def forecast_national(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_national(forecast.national_series(Pipeline(spark, base_dir).facts()))
+
+
+def forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    series = forecast.national_series(Pipeline(spark, base_dir).facts())
+    return forecast.forecast_errors(series, forecast.forecast_national(series))
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(forecast.national_series(Pipeline(spark, base_dir).facts()))
+
+
+def forecast_provider_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_provider_series(forecast.provider_monthly_series(Pipeline(spark, base_dir).facts()))
