@@ -111,14 +111,18 @@ def keep_provider_rows(df: DataFrame, rollup_prefix: str = ROLLUP_PREFIX) -> Dat
 
 
 def transform_releases(raw: DataFrame, successions: DataFrame, register_bound: int,
-                       target_pct: float = TARGET_PCT, rollup_prefix: str = ROLLUP_PREFIX) -> DataFrame:
-    """Typed monthly facts from raw release rows (see module doc)."""
+                       target_pct: float = TARGET_PCT, rollup_prefix: str = ROLLUP_PREFIX,
+                       extra_columns: list[str] | None = None) -> DataFrame:
+    """Typed monthly facts from raw release rows (see module doc).
+
+    ``extra_columns`` of ``raw`` (for example a landing id) are kept first.
+    """
     df = with_period(raw).where(F.col("period_date").isNotNull())
     df = with_clean_counts(df)
     df = with_wait_metrics(df, target_pct)
     df = keep_provider_rows(df, rollup_prefix)
     df = with_merger_flags(df, successions, register_bound)
-    return df.select(*FACT_COLUMNS)
+    return df.select(*(extra_columns or []), *FACT_COLUMNS)
 
 
 def bad_period_rows(raw: DataFrame) -> DataFrame:

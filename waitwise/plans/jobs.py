@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waitwise.operators import approx, audits, calendar, forecast, mergers, reports, scores, transform
+from waitwise.plans import pipeline
 from waitwise.sources import releases
 from waitwise.sources.tables import ReleaseTables, read_release_tables, row_count
 
@@ -265,3 +266,10 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_provider_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.forecast_provider_series(forecast.provider_monthly_series(Pipeline(spark, base_dir).facts()))
+
+
+# --- publishing ------------------------------------------------------------------
+
+def publish_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    facts = Pipeline(spark, base_dir).facts().persist()
+    return pipeline.publish_report_views(spark, facts, scores.score_providers(facts), cache_base=True)
