@@ -42,14 +42,37 @@ def round_ratio_half_away(num: Column, den: Column) -> Column:
     return F.when(n < 0, -q).otherwise(q).cast("long")
 
 
+# Below this magnitude ``x * 10000`` fits in a long, so shares can be rounded
+# with long arithmetic; larger sums take the exact decimal path.
+_LONG_SAFE = 900_000_000_000_000
+
+
+def _long_half_even(n: Column, d: Column) -> Column:
+    rem = F.pmod(n, d)
+    q = F.call_function("div", n - rem, d)
+    twice = rem * 2
+    return q + F.when(twice > d, F.lit(1)).when(twice == d, F.pmod(q, F.lit(2))).otherwise(F.lit(0))
+
+
+def _long_half_away(n: Column, d: Column) -> Column:
+    mag = F.abs(n)
+    rem = F.pmod(mag, d)
+    q = F.call_function("div", mag - rem, d) + F.when(rem * 2 >= d, F.lit(1)).otherwise(F.lit(0))
+    return F.when(n < 0, -q).otherwise(q)
+
+
 def share_pct(num: Column, den: Column, halves: str = "even") -> Column:
     """``num * 100 / den`` to 2 decimals from the exact quotient.
 
     Null unless ``den > 0``. ``halves`` is ``"even"`` (banker's rounding, as
     the row-level metrics use) or ``"away"`` (as the SQL-style reports use).
+    Long arithmetic is used while it cannot overflow, decimals beyond.
     """
-    rnd = round_ratio_half_even if halves == "even" else round_ratio_half_away
-    return F.when(den > 0, rnd(_wide(num) * 10000, den) / F.lit(100.0))
+    n, d = num.cast("long"), den.cast("long")
+    fast = (_long_half_even if halves == "even" else _long_half_away)(n * 10000, d)
+    wide = (round_ratio_half_even if halves == "even" else round_ratio_half_away)(_wide(num) * 10000, den)
+    small = (F.abs(n) < F.lit(_LONG_SAFE)) & (d < F.lit(_LONG_SAFE))
+    return F.when(d > 0, F.when(small, fast).otherwise(wide) / F.lit(100.0))
 
 
 def gap_pct(target: float, num: Column, den: Column) -> Column:

@@ -15,9 +15,13 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+# White space trimmed from cell edges: space, tab, LF, vertical tab, form feed, CR.
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_ws(c: Column) -> Column:
     """Trim leading and trailing white space (spaces, tabs, CR, LF, ...)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 # Period text forms: the shape of a trimmed text picks the one format it is

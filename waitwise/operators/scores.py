@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waitwise.functions.exact import round_ratio_half_even, share_pct
 from waitwise.operators.ranks import with_percentile_score
+from waitwise.session import materialize
 
 TARGET_PCT = 92.0
 BAND_EDGES = (40.0, 70.0)
@@ -106,7 +107,7 @@ RISK_COLUMNS = ["provider_code", "period_date", "total_waiting", "gt52_weeks", "
 
 def risk_scores(facts: DataFrame, target_pct: float = TARGET_PCT) -> DataFrame:
     """Composite risk score and band per provider from its latest snapshot."""
-    snap = latest_snapshot(backlog_growth(facts))
+    snap = materialize(latest_snapshot(backlog_growth(facts)))
     return with_risk_scores(snap, target_pct).select(*RISK_COLUMNS)
 
 
@@ -134,7 +135,7 @@ def rollup_risk_scores(rows: DataFrame, target_pct: float = TARGET_PCT) -> DataF
     latest = monthly.groupBy("provider_code").agg(
         F.max_by(F.struct("period_date", "total_waiting", "gt52_weeks", "pct_within_18wk", "backlog_mom_pct"),
                  F.col("period_date")).alias("_l"))
-    snap = latest.select("provider_code", "_l.*")
+    snap = materialize(latest.select("provider_code", "_l.*"))
     return with_risk_scores(snap, target_pct).select(*RISK_COLUMNS)
 
 

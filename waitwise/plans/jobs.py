@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitwise.operators import approx, audits, calendar, forecast, mergers, reports, scores, transform
 from waitwise.plans import pipeline
 from waitwise.sources import releases
+from waitwise.session import materialize
 from waitwise.sources.tables import ReleaseTables, read_release_tables, row_count
 
 
@@ -30,8 +31,12 @@ class Pipeline:
     def facts(self) -> DataFrame:
         return transform.transform_releases(self.raw(), self.tables.successions, self.register_bound())
 
+    def shared_facts(self) -> DataFrame:
+        """The facts computed once, for jobs that read them in several branches."""
+        return materialize(self.facts())
+
     def scores(self) -> DataFrame:
-        return scores.score_providers(self.facts())
+        return scores.score_providers(self.shared_facts())
 
 
 # --- sources -------------------------------------------------------------
@@ -87,7 +92,7 @@ def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scores.risk_scores(Pipeline(spark, base_dir).facts())
+    return scores.risk_scores(Pipeline(spark, base_dir).shared_facts())
 
 
 def improvement_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,7 +108,7 @@ def score_providers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def provider_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scores.rollup_risk_scores(Pipeline(spark, base_dir).facts())
+    return scores.rollup_risk_scores(Pipeline(spark, base_dir).shared_facts())
 
 
 # --- reports -------------------------------------------------------------
@@ -113,8 +118,7 @@ def national_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def provider_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = Pipeline(spark, base_dir)
-    facts = p.facts()
+    facts = Pipeline(spark, base_dir).shared_facts()
     return reports.provider_latest(facts, scores.score_providers(facts))
 
 
@@ -123,7 +127,7 @@ def specialty_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def high_risk_providers(spark: SparkSession, base_dir: str) -> DataFrame:
-    facts = Pipeline(spark, base_dir).facts()
+    facts = Pipeline(spark, base_dir).shared_facts()
     return reports.high_risk_providers(reports.provider_latest(facts, scores.score_providers(facts)))
 
 
@@ -152,7 +156,7 @@ def rtt_part_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.headline_kpis(Pipeline(spark, base_dir).facts())
+    return reports.headline_kpis(Pipeline(spark, base_dir).shared_facts())
 
 
 # --- successions -----------------------------------------------------------
@@ -176,7 +180,7 @@ def adjusted_backlog_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def adjusted_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scores.rollup_risk_scores(mergers.merger_adjusted_series(Pipeline(spark, base_dir).facts()))
+    return scores.rollup_risk_scores(mergers.merger_adjusted_series(Pipeline(spark, base_dir).shared_facts()))
 
 
 # --- audits and timeliness ----------------------------------------------------
@@ -271,5 +275,5 @@ def forecast_provider_series(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- publishing ------------------------------------------------------------------
 
 def publish_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    facts = Pipeline(spark, base_dir).facts().persist()
+    facts = Pipeline(spark, base_dir).shared_facts()
     return pipeline.publish_report_views(spark, facts, scores.score_providers(facts), cache_base=True)

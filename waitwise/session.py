@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # splitting, and Arrow transfer for the one grouped pandas step (model fits).
@@ -49,3 +50,35 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers and cut its lineage.
+
+    Uses a reliable checkpoint in the shared folder when
+    ``spark.checkpoint.dir`` is set (it survives lost executors); otherwise
+    persists to executor memory and disk, which Spark recomputes from
+    lineage if an executor is lost.
+    """
+    spark = df.sparkSession
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy row work over every core when the input has too few splits.
+
+    Small inputs (a file with one or two row groups) scan as one or two
+    tasks; a round-robin repartition then lets parsing use the whole
+    cluster. Inputs that already have at least as many splits as the
+    cluster's parallelism (any large table) are returned unchanged, so big
+    data is never shuffled for this.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

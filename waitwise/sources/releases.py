@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitwise.functions.staging import with_staged
+from waitwise.session import spread
 from waitwise.functions.text import strip_ws
 from waitwise.sources.tables import ReleaseTables, broadcast_if_bounded, row_count
 
@@ -200,10 +201,12 @@ def parse_landing_lines(lines: DataFrame, landings: DataFrame, landing_bound: in
     ids = ["file_id"] if keep_file_id else []
     pos_cols = [f"pos_{col}" for col, _ in RAW_FIELDS]
     side = broadcast_if_bounded(landings.select("file_id", "source_file", *pos_cols), landing_bound)
-    data = lines.where(F.col("line_no") > 1).join(side, "file_id")
+    data = spread(lines.where(F.col("line_no") > 1).join(side, "file_id"))
     text = F.regexp_replace("line", r"\r\z", "")
-    split = data.select(*ids, "source_file", "line_no", *pos_cols,
-                        F.regexp_extract_all(text, F.lit(_FIELD_PATTERN), F.lit(1)).alias("_fields"))
+    # Lines without a quote split on every comma; quoted lines take the CSV pattern.
+    fields = F.when(F.instr("line", '"') == 0, F.split(text, ",", -1)).otherwise(
+        F.regexp_extract_all(text, F.lit(_FIELD_PATTERN), F.lit(1)))
+    split = data.select(*ids, "source_file", "line_no", *pos_cols, fields.alias("_fields"))
     # The split is evaluated once per line; each field is then picked by position.
     picked = with_staged(split, {
         col: F.when(F.col(f"pos_{col}") > 0, F.try_element_at("_fields", F.col(f"pos_{col}")))
