@@ -76,7 +76,9 @@ def with_risk_scores(snap: DataFrame, target_pct: float = TARGET_PCT) -> DataFra
         F.greatest(F.lit(target_pct) - pct, F.lit(0.0)) / F.lit(target_pct) * F.lit(float(w_gap)),
         F.lit(float(w_gap))))
     df = (snap.withColumn("score_rtt", score_rtt)
-          .withColumn("_growth_floor", F.greatest(F.col("backlog_mom_pct"), F.lit(0.0))))
+          # greatest() skips nulls; a missing growth value must stay missing.
+          .withColumn("_growth_floor", F.when(F.col("backlog_mom_pct").isNotNull(),
+                                              F.greatest(F.col("backlog_mom_pct"), F.lit(0.0)))))
     df = with_percentile_score(df, "total_waiting", w_size, "score_backlog")
     df = with_percentile_score(df, "gt52_weeks", w_long, "score_52wk")
     df = with_percentile_score(df, "_growth_floor", w_growth, "score_growth")
