@@ -2,8 +2,9 @@
 
 Each ``<query>.sql`` file sits beside the module that implements the query
 and holds the final ``SELECT``; it may read the shared CTEs ``landing_status``
-and ``raw_rows`` (``sources/release_rows.sql``) and ``facts``
-(``operators/fact_rows.sql``). The landing tables are expected as relations
+and ``raw_rows`` (``sources/release_rows.sql``), ``facts``
+(``operators/fact_rows.sql``) and the provider-scoring CTEs
+(``operators/provider_scores.sql``, ``operators/rollup_scores.sql``). The landing tables are expected as relations
 named ``release_files``, ``release_lines`` and ``org_successions``. These
 statements are independent restatements used to test the Spark jobs.
 """
@@ -14,7 +15,14 @@ from importlib import resources
 
 _PACKAGE = "waitwise"
 _MACROS = ("functions", "exact_macros.sql")
-_FRAGMENTS = (("sources", "release_rows.sql"), ("operators", "fact_rows.sql"))
+_FRAGMENTS = (("sources", "release_rows.sql"), ("operators", "fact_rows.sql"),
+              ("operators", "provider_scores.sql"))
+# Extra shared CTEs some statements read: whole-provider scoring over facts or
+# over merger-adjusted rows.
+_EXTRA = {
+    "provider_risk_rollup": (("operators", "score_input_facts.sql"), ("operators", "rollup_scores.sql")),
+    "adjusted_risk_scores": (("operators", "score_input_adjusted.sql"), ("operators", "rollup_scores.sql")),
+}
 
 # Query name -> package folder holding its reference statement.
 REFERENCE_QUERIES = {
@@ -36,6 +44,28 @@ REFERENCE_QUERIES = {
     "specialty_breakdown": "operators",
     "rtt_part_totals": "operators",
     "headline_kpis": "operators",
+    "backlog_growth": "operators",
+    "latest_snapshot": "operators",
+    "risk_scores": "operators",
+    "improvement_rate": "operators",
+    "recovery_trajectory": "operators",
+    "score_providers": "operators",
+    "provider_latest": "operators",
+    "high_risk_providers": "operators",
+    "provider_risk_rollup": "operators",
+    "adjusted_risk_scores": "operators",
+    "merger_flags": "operators",
+    "merger_adjusted_series": "operators",
+    "adjusted_backlog_growth": "operators",
+    "duplicate_key_audit": "operators",
+    "series_gaps": "operators",
+    "provider_name_variants": "operators",
+    "late_releases": "operators",
+    "release_calendar": "operators",
+    "monthly_series": "operators",
+    "monthly_rate_series": "operators",
+    "provider_monthly_series": "operators",
+    "future_frame": "operators",
 }
 
 
@@ -46,7 +76,7 @@ def _read(folder: str, name: str) -> str:
 def reference_sql(query: str) -> str:
     """The full DuckDB statement (macros, shared CTEs, final select) for ``query``."""
     macros = _read(*_MACROS).strip()
-    ctes = ",\n".join(_read(*f).strip() for f in _FRAGMENTS)
+    ctes = ",\n".join(_read(*f).strip() for f in _FRAGMENTS + _EXTRA.get(query, ()))
     final = _read(REFERENCE_QUERIES[query], f"{query}.sql").strip()
     return f"{macros}\nWITH {ctes}\n{final}\n"
 
