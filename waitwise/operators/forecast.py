@@ -53,7 +53,13 @@ def monthly_rate_series(facts: DataFrame) -> DataFrame:
 
 
 def national_series(facts: DataFrame) -> DataFrame:
-    return monthly_series(facts).unionByName(monthly_rate_series(facts))
+    """Both national series from a single aggregation of the facts."""
+    g = facts.groupBy("period_date").agg(F.sum("total_waiting").alias("_tot"),
+                                         F.sum("within_18_weeks").alias("_in"))
+    rate = F.when(F.col("_tot") != 0, (F.col("_in") * 100).cast("double") / F.col("_tot").cast("double"))
+    pairs = F.array(F.struct(F.lit("waiting_list").alias("series"), F.col("_tot").cast("double").alias("y")),
+                    F.struct(F.lit("rtt_rate").alias("series"), rate.alias("y")))
+    return g.select(F.col("period_date").alias("ds"), F.inline(pairs)).select("series", "ds", "y")
 
 
 PANEL_KEYS = ["provider_code", "specialty_code"]

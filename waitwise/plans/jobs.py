@@ -35,6 +35,10 @@ class Pipeline:
         """The facts computed once, for jobs that read them in several branches."""
         return materialize(self.facts())
 
+    def national_series(self) -> DataFrame:
+        """Both national monthly series, computed once (one row per month and series)."""
+        return materialize(forecast.national_series(self.facts()))
+
     def scores(self) -> DataFrame:
         return scores.score_providers(self.shared_facts())
 
@@ -123,7 +127,7 @@ def provider_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def specialty_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.specialty_breakdown(Pipeline(spark, base_dir).facts())
+    return reports.specialty_breakdown(Pipeline(spark, base_dir).shared_facts())
 
 
 def high_risk_providers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,11 +194,11 @@ def duplicate_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.series_gaps(Pipeline(spark, base_dir).facts())
+    return audits.series_gaps(Pipeline(spark, base_dir).shared_facts())
 
 
 def provider_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.provider_name_variants(Pipeline(spark, base_dir).facts())
+    return audits.provider_name_variants(Pipeline(spark, base_dir).shared_facts())
 
 
 def release_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,37 +239,35 @@ def provider_monthly_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def future_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    panel = forecast.provider_monthly_series(Pipeline(spark, base_dir).facts())
+    panel = materialize(forecast.provider_monthly_series(Pipeline(spark, base_dir).facts()))
     return forecast.future_frame(panel, forecast.PANEL_KEYS)
 
 
 def forecast_design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.forecast_design_matrix(forecast.national_series(Pipeline(spark, base_dir).facts()))
+    return forecast.forecast_design_matrix(Pipeline(spark, base_dir).national_series())
 
 
 def forecast_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    facts = Pipeline(spark, base_dir).facts()
-    national = forecast.forecast_fit(forecast.national_series(facts), ["series"])
-    return national
+    return forecast.forecast_fit(Pipeline(spark, base_dir).national_series(), ["series"])
 
 
 def forecast_predict(spark: SparkSession, base_dir: str) -> DataFrame:
-    series = forecast.national_series(Pipeline(spark, base_dir).facts())
+    series = Pipeline(spark, base_dir).national_series()
     coefs = forecast.forecast_fit(series, ["series"])
     return forecast.forecast_predict(forecast.future_frame(series, ["series"]), coefs, ["series"])
 
 
 def forecast_national(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.forecast_national(forecast.national_series(Pipeline(spark, base_dir).facts()))
+    return forecast.forecast_national(Pipeline(spark, base_dir).national_series())
 
 
 def forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    series = forecast.national_series(Pipeline(spark, base_dir).facts())
+    series = Pipeline(spark, base_dir).national_series()
     return forecast.forecast_errors(series, forecast.forecast_national(series))
 
 
 def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.forecast_backtest(forecast.national_series(Pipeline(spark, base_dir).facts()))
+    return forecast.forecast_backtest(Pipeline(spark, base_dir).national_series())
 
 
 def forecast_provider_series(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,16 +69,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Spread CPU-heavy row work over every core when the input has too few splits.
 
     Small inputs (a file with one or two row groups) scan as one or two
     tasks; a round-robin repartition then lets parsing use the whole
     cluster. Inputs that already have at least as many splits as the
     cluster's parallelism (any large table) are returned unchanged, so big
-    data is never shuffled for this.
+    data is never shuffled for this. ``source`` is the plain scan ``df``
+    derives from; its split count is known without planning ``df``.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if (source if source is not None else df).rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df

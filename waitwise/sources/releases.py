@@ -201,7 +201,7 @@ def parse_landing_lines(lines: DataFrame, landings: DataFrame, landing_bound: in
     ids = ["file_id"] if keep_file_id else []
     pos_cols = [f"pos_{col}" for col, _ in RAW_FIELDS]
     side = broadcast_if_bounded(landings.select("file_id", "source_file", *pos_cols), landing_bound)
-    data = spread(lines.where(F.col("line_no") > 1).join(side, "file_id"))
+    data = spread(lines.where(F.col("line_no") > 1).join(side, "file_id"), source=lines)
     text = F.regexp_replace("line", r"\r\z", "")
     # Lines without a quote split on every comma; quoted lines take the CSV pattern.
     fields = F.when(F.instr("line", '"') == 0, F.split(text, ",", -1)).otherwise(
