@@ -218,24 +218,24 @@ def fit_predict_frame(pdf: pd.DataFrame, keys: list[str], changepoints: list[str
     coef = fit_frame(pdf, keys, changepoints, prior_scale).iloc[0].to_dict()
     hist = pdf[pdf["y"].notna()].sort_values("ds", kind="mergesort")
     ds_hist = pd.to_datetime(hist["ds"]).to_numpy().astype("datetime64[D]")
-    out = pd.DataFrame({k: [coef[k]] * len(hist) for k in keys})
-    out["ds"] = ds_hist.astype(object)
-    out["is_history"] = True
-    out["y"] = hist["y"].to_numpy(dtype=float)
-    if coef["status"] != "ok":
-        for c in ("yhat", "yhat_lower", "yhat_upper"):
-            out[c] = None
-        out["status"] = coef["status"]
-        return out
-    last_month = ds_hist[-1].astype("datetime64[M]")
-    ahead = (last_month + np.arange(1, horizon + 1)).astype("datetime64[D]")
-    fut = pd.DataFrame({k: [coef[k]] * horizon for k in keys})
-    fut["ds"] = ahead.astype(object)
-    fut["is_history"] = False
-    fut["y"] = None
-    both = pd.concat([out, fut], ignore_index=True)
-    pred = predict_arrays(coef, np.concatenate([ds_hist, ahead]))
-    for c in ("yhat", "yhat_lower", "yhat_upper"):
-        both[c] = pred[c]
-    both["status"] = "ok"
-    return both
+    y_hist = hist["y"].to_numpy(dtype=float)
+    ok = coef["status"] == "ok"
+    if ok:
+        ahead = (ds_hist[-1].astype("datetime64[M]") + np.arange(1, horizon + 1)).astype("datetime64[D]")
+        ds_all = np.concatenate([ds_hist, ahead])
+        pred = predict_arrays(coef, ds_all)
+    else:
+        ahead, ds_all = ds_hist[:0], ds_hist
+        pred = {c: np.full(len(ds_all), np.nan) for c in ("yhat", "yhat_lower", "yhat_upper")}
+    n = len(ds_all)
+    out = {k: [coef[k]] * n for k in keys}
+    out.update({
+        "ds": ds_all.astype(object),
+        "is_history": np.arange(n) < len(ds_hist),
+        "y": pd.array(np.concatenate([y_hist, np.full(len(ahead), np.nan)]), dtype="Float64"),
+        "yhat": pd.array(pred["yhat"], dtype="Float64"),
+        "yhat_lower": pd.array(pred["yhat_lower"], dtype="Float64"),
+        "yhat_upper": pd.array(pred["yhat_upper"], dtype="Float64"),
+        "status": [coef["status"]] * n,
+    })
+    return pd.DataFrame(out)
