@@ -66,6 +66,7 @@ REFERENCE_QUERIES = {
     "monthly_rate_series": "operators",
     "provider_monthly_series": "operators",
     "future_frame": "operators",
+    "resolve_successor_chains": "operators",
 }
 
 
