@@ -61,8 +61,11 @@ def late_releases(files: DataFrame, lag_months: int = PUBLICATION_LAG_MONTHS) ->
         F.max("landed_at").alias("last_landed_at"),
         F.count(F.lit(1)).alias("n_landings"))
     deadline = F.last_day(F.add_months("release_month", lag_months))
+    # The UTC calendar date of the first landing, whatever the session time zone.
+    session_tz = files.sparkSession.conf.get("spark.sql.session.timeZone")
+    first_utc_date = F.to_date(F.to_utc_timestamp("first_landed_at", session_tz))
     return g.select("source_file", "release_month", "first_landed_at", "last_landed_at", "n_landings",
-                    (F.to_date("first_landed_at") > deadline).alias("late"),
+                    (first_utc_date > deadline).alias("late"),
                     (F.col("n_landings") > 1).alias("revised"))
 
 
