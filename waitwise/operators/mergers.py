@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from waitwise.functions.exact import share_pct
 from waitwise.operators.transform import succession_entries
+from waitwise.session import materialize
 from waitwise.sources.tables import broadcast_if_bounded
 
 
@@ -38,7 +39,6 @@ def resolve_successor_chains(successions: DataFrame, register_bound: int) -> Dat
     link table and the loop ends when no walk is open, so the number of
     rounds is the longest chain, not the number of codes.
     """
-    spark = successions.sparkSession
     entries = succession_entries(successions).select(
         F.col("predecessor_code").alias("_code"), F.col("successor_code").alias("_next"))
     links = broadcast_if_bounded(entries, register_bound)
@@ -56,17 +56,18 @@ def resolve_successor_chains(successions: DataFrame, register_bound: int) -> Dat
             F.when(revisit, F.col("hops") + 1).otherwise(F.col("hops")).cast("int").alias("hops"),
             (F.col("_code").isNotNull() & F.col("_next").isNull() & ~revisit).alias("ends_in_closure"),
             revisit.alias("cyclic"))
-        done.append(finished.checkpoint())
+        done.append(materialize(finished))
         walks = step.where(moves & ~revisit).select(
             "predecessor_code", F.col("_next").alias("_cur"), (F.col("hops") + 1).alias("hops"),
-            F.concat("_seen", F.array(F.col("_next"))).alias("_seen")).checkpoint()
+            F.concat("_seen", F.array(F.col("_next"))).alias("_seen"))
+        # Each round cuts the lineage so long chains do not grow the plan.
+        walks = materialize(walks)
         if walks.isEmpty():
             break
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
-    return out if done else spark.createDataFrame(
-        [], "predecessor_code string, final_code string, hops int, ends_in_closure boolean, cyclic boolean")
+    return out
 
 
 ADJUSTED_KEYS = ["provider_code", "specialty_code", "rtt_part", "period_date"]
