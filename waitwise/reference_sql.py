@@ -67,6 +67,7 @@ REFERENCE_QUERIES = {
     "provider_monthly_series": "operators",
     "future_frame": "operators",
     "resolve_successor_chains": "operators",
+    "revision_diff": "operators",
 }
 
 
