@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitwise.functions.exact import round_ratio_half_even, share_pct
-from waitwise.operators.ranks import with_percentile_score
+from waitwise.operators.ranks import previous_in_series, with_percentile_score
 from waitwise.session import materialize
 
 TARGET_PCT = 92.0
@@ -35,13 +35,15 @@ def backlog_growth(facts: DataFrame) -> DataFrame:
     Rows of all RTT parts share one sequence per (provider_code,
     specialty_code), ordered by period_date, rtt_part, source_file, line_no.
     ``backlog_mom_pct = (total / previous total - 1) * 100``, unrounded; null
-    on the first row (or a zero previous total).
+    on the first row (or a zero previous total). The previous row is found
+    without a whole-series window (see :func:`previous_in_series`), so a
+    series with very many rows is still spread over many tasks.
     """
-    seq = Window.partitionBy("provider_code", "specialty_code").orderBy(
-        "period_date", "rtt_part", "source_file", "line_no")
-    prev = F.lag("total_waiting").over(seq)
+    with_prev = previous_in_series(facts, ["provider_code", "specialty_code"], "period_date",
+                                   ["rtt_part", "source_file", "line_no"], "total_waiting")
+    prev = F.col("prev_total_waiting")
     growth = F.when(prev != 0, (F.col("total_waiting") / prev - F.lit(1.0)) * F.lit(100.0))
-    return facts.withColumn("backlog_mom_pct", growth)
+    return with_prev.withColumn("backlog_mom_pct", growth).drop("prev_total_waiting")
 
 
 def _last_non_null(col: str, order: Column) -> Column:
