@@ -10,8 +10,6 @@ slices before it. Only one row per slice is ever ordered globally.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,26 +54,3 @@ def with_percentile_score(df: DataFrame, col: str, weight: int, out: str) -> Dat
     score = F.when(F.col("n_total").isNotNull(), round_ratio_half_even(num, den) / F.lit(100.0))
     return joined.withColumn(out, score).drop("_rv", "n_less", "n_equal", "n_total")
 
-
-def previous_in_series(df: DataFrame, keys: list[str], bucket: str, order: list[str], col: str) -> DataFrame:
-    """Add ``prev_<col>``: the value in the previous row of the same ``keys`` series.
-
-    Rows are ordered by ``bucket`` (for example the month), then ``order``
-    (nulls first; ties must not occur). Equivalent to ``lag`` over
-    ``Window.partitionBy(keys).orderBy(bucket, *order)``, but no window ever
-    holds a whole series: rows are ordered inside each (series, bucket)
-    group, and the first row of a group takes the last value of the series'
-    previous bucket, found by a window over one row per (series, bucket).
-    """
-    within = [F.col(c).asc_nulls_first() for c in order]
-    group = Window.partitionBy(*keys, bucket).orderBy(*within)
-    rows = (df.withColumn("_first", F.row_number().over(group) == 1)
-            .withColumn("_prev_in", F.lag(col).over(group)))
-    last = df.groupBy(*keys, bucket).agg(F.max_by(F.col(col), F.struct(*order)).alias("_last"))
-    months = Window.partitionBy(*keys).orderBy(bucket)
-    prev_bucket = last.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col(bucket).alias("_b_bucket"),
-                              F.lag("_last").over(months).alias("_prev_last"))
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]) & (
-        F.col(bucket) == F.col("_b_bucket"))
-    prev = F.when(F.col("_first"), F.col("_prev_last")).otherwise(F.col("_prev_in"))
-    return rows.join(prev_bucket, cond, "left").select(*df.columns, prev.alias(f"prev_{col}"))
