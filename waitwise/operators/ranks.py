@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitwise.functions.exact import round_ratio_half_even
-from waitwise.session import materialize
 
 
 def value_ranks(df: DataFrame, col: str) -> DataFrame:
@@ -25,11 +24,11 @@ def value_ranks(df: DataFrame, col: str) -> DataFrame:
     sliced = counts.repartitionByRange(max(n_slices, 1), "_v").withColumn("_slice", F.spark_partition_id())
     before_in_slice = Window.partitionBy("_slice").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     whole_slice = Window.partitionBy("_slice")
-    # Materialised so both uses below see the same slices (partition ids are
-    # only meaningful within one computation); one row per distinct value.
-    ranked = materialize(sliced
+    # Cached so both uses below see the same slice ids (partition ids are only
+    # meaningful within one computation); one row per distinct value.
+    ranked = (sliced
                          .withColumn("_before", F.coalesce(F.sum("n_equal").over(before_in_slice), F.lit(0)))
-                         .withColumn("_slice_total", F.sum("n_equal").over(whole_slice)))
+                         .withColumn("_slice_total", F.sum("n_equal").over(whole_slice))).persist()
     slices = ranked.groupBy("_slice").agg(F.max("_slice_total").alias("_slice_total"))
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
