@@ -12,13 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise.llm import byte_bpe, decontamination, line_quality, simhash, substring_dedup, token_counts, token_files
+from waitwise.llm import byte_bpe, decontamination, line_quality, simhash, substring_dedup, surrogates, token_counts, token_files, toxicity
 from waitwise.llm.documents import read_table
 from waitwise.llm.line_dedup import LineIndex
 from waitwise.llm.storage import new_folder
 
 TOKEN_LIMIT = 1024
 END_ID = 2
+HELD_OUT_FIFTH = 5
 
 
 def vocabulary(name: str) -> str:
@@ -79,3 +80,22 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     field = line_quality.learn_field(docs, read_table(spark, base_dir, "labels"))
     return line_quality.judge_quality(docs.select("doc_id", "text"), field).select("doc.doc_id", "*").drop("doc")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the rest is held out."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FIFTH == 0
+    grammar = toxicity.learn_grammar(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, grammar).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def personal_data_replaced(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text with surrogates for the personal data in it.
+
+    The key comes from the environment variable ``SURROGATE_KEY``; without it
+    the surrogates can be reproduced by anyone.
+    """
+    key = os.environ.get("SURROGATE_KEY", "waitwise")
+    return surrogates.replace_personal_data(read_table(spark, base_dir, "documents"), key)
