@@ -86,7 +86,7 @@ def splice(docs: DataFrame, make_tokenizer: Callable[[], Tokenizer], chunk_chars
                   .repartition("doc_id", "text_tag", "chunk"))
         marks = chunks.mapInArrow(_mark(make_tokenizer, chunk_chars, overlap), MARKS)
         meet = F.array_min(F.array_intersect("tail.at", F.lead("head.at").over(by_chunk)))
-        count_at = lambda marks, at: F.filter(marks, lambda m: m["at"] == at)[0]["n_before"]
+        count_at = lambda marks, at: F.get(F.filter(marks, lambda m: m["at"] == at), F.lit(0))["n_before"]
         spliced = materialize(
             marks.withColumn("end", meet).withColumn("begin", F.lag("end").over(by_chunk))
             .withColumn("n_tokens", F.when(F.col("is_last"), F.col("n_all")).otherwise(count_at("tail", F.col("end")))

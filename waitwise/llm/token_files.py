@@ -11,6 +11,7 @@ rest of its block.
 from __future__ import annotations
 
 import functools
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,10 +23,15 @@ from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 21
 LEAST_PAIRS = 8
-RULES_PER_ROUND = 4096
+RULES_PER_ROUND = 1 << 13
+TABLE_BITS = 18
+TABLE = 1 << TABLE_BITS
 # Symbols (ids and rules) fit into 16 bits if the vocabulary leaves room.
 SYMBOLS = 1 << 16
-REMEMBERED = 300_000
+# Words kept in memory; when there are more, those not met again since the last time are forgotten.
+REMEMBERED = 400_000
+# Plain letters and the signs behind them; an apostrophe may belong to the word, and "<" may begin a special token.
+LETTERS_AND_SIGNS = re.compile(rb"([a-z]+)([!#-&(-/:;=?@_*~$%]+)")
 
 BLOCKS = ("shard int, block int, n_ids long, doc_ids array<long>, first_symbol array<int>, first_rule int, "
           "rules binary, rule_lengths binary, symbols binary")
@@ -34,24 +40,38 @@ BLOCKS = ("shard int, block int, n_ids long, doc_ids array<long>, first_symbol a
 class WordIds(dict):
     """Ids of each word seen, as bytes, from the tokenizers library on first sight.
 
-    For tokenizers that drop white space the ids of a text are those of its words.
+    For tokenizers that lower the case and drop white space, the ids of a text
+    are those of its lower-case words.
     """
 
     def __init__(self, tokenizer_json: bytes):
         from tokenizers import Tokenizer
         super().__init__()
+        self.old: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
+            self.old = dict(self)
             self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if (ids := self.old.pop(word, None)) is not None:
+            pass
+        elif parts := LETTERS_AND_SIGNS.fullmatch(word):
+            # Signs behind plain letters are tokens of their own.
+            ids = self[parts[1]] + self[parts[2]]
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
         return ids
 
-    def text(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
+    def text(self, text: bytes) -> np.ndarray:
+        lower = text.lower()
+        if any(token in lower for token in self.special):
+            lower = text  # a special token counts only as it is spelled
+        return np.frombuffer(b"".join(map(self.__getitem__, lower.replace(b"\n", b" ").split(b" "))), "<u4")
 
 
 @functools.lru_cache(maxsize=1)
@@ -59,6 +79,10 @@ def _word_ids(tokenizer_json: bytes) -> WordIds:
     return WordIds(tokenizer_json)
 
 
+def _place(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).view(np.int64)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair grammar of documents laid end to end.
 
@@ -71,7 +95,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.nda
     last = np.zeros(len(symbols), bool)
     last[ends[ends > 0] - 1] = True
     rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(vocabulary, np.int64)
-    limit = max(SYMBOLS, 2 * vocabulary)
+    limit = SYMBOLS if vocabulary < SYMBOLS - RULES_PER_ROUND else 2 * vocabulary
     n_symbols = vocabulary
     while len(symbols) > 1 and n_symbols < limit:
         pairs = (symbols[:-1] << 32) | symbols[1:]
@@ -84,9 +108,13 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.nda
         if len(frequent) > room:
             frequent = np.sort(frequent[np.argpartition(-counts[frequent], room - 1)[:room]])
         new = kinds[frequent]
-        rule = np.searchsorted(new, pairs)
-        rule[rule == len(new)] = 0
-        match = np.flatnonzero((new[rule] == pairs) & free)
+        # A table of hashed pairs finds each position's rule; pairs that share a place in it wait for another round.
+        table = np.full(TABLE, -1, np.int32)
+        table[_place(new)] = np.arange(len(new))
+        new = new[table[_place(new)] == np.arange(len(new))]
+        table[_place(new)] = np.arange(len(new))
+        rule = table[_place(pairs)]
+        match = np.flatnonzero((new[rule] == pairs) & (rule >= 0) & free)
         # In a row of overlapping matches every other one is replaced.
         run = np.flatnonzero(np.diff(match, prepend=-2) != 1)
         place = np.arange(len(match)) - np.repeat(run, np.diff(np.append(run, len(match))))
@@ -151,8 +179,8 @@ def _encode(tokenizer, end_id: int):
                 ["shard", "block", "n_ids", "doc_ids", "first_symbol", "first_rule", "rules", "rule_lengths", "symbols"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.concatenate([words.text(text.as_py() or ""), end])
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.large_binary())):
+                ids = np.concatenate([words.text(text.as_buffer().to_pybytes() if text.is_valid else b""), end])
                 if parts and n + len(ids) > BLOCK_IDS:
                     yield packed()
                     block, doc_ids, parts, n = block + 1, [], [], 0
