@@ -62,7 +62,7 @@ def _objective(y, base, X, theta, beta, sigma2, prior_scale):
 
 
 def fit_map(t: np.ndarray, y: np.ndarray, X: np.ndarray, cp_t: np.ndarray, prior_scale: float,
-            max_iter: int = 50, tol: float = 1e-7) -> dict:
+            max_iter: int = 600, tol: float = 1e-7) -> dict:
     """Posterior mode of the model for scaled ``t`` and ``y``.
 
     Damped Gauss-Newton (Levenberg-Marquardt) on all coefficients at once;

@@ -16,32 +16,6 @@ from waitwise.operators import forecast, reports, scores, transform
 from waitwise.sources import releases
 from waitwise.sources.tables import read_release_tables, row_count
 
-# Reporting views: name -> SQL over the registered base views
-# rtt_processed (facts) and trust_risk_scores (provider scores). Two views
-# are defined on top of other views.
-VIEW_SQL = {
-    "v_high_risk_trusts": """
-        SELECT trust_code, trust_name, total_waiting, pct_within_18wk,
-               CAST(ROUND(92.0D * 100 - pct_within_18wk * 100) / 100 AS DOUBLE) AS gap_to_target_pct,
-               over_52_weeks, composite_risk_score, risk_band,
-               CASE WHEN total_waiting >= 50000 THEN 'LARGE (50k+)'
-                    WHEN total_waiting >= 20000 THEN 'MEDIUM (20-50k)'
-                    ELSE 'SMALL (<20k)' END AS trust_size_band
-        FROM v_trust_rtt_latest WHERE risk_band = 'HIGH'""",
-    "v_recovery_progress": """
-        SELECT period_date, total_waiting, pct_within_18wk,
-               LAG(total_waiting) OVER w AS prev_month_waiting,
-               LAG(pct_within_18wk) OVER w AS prev_month_pct,
-               total_waiting - LAG(total_waiting) OVER w AS waiting_mom_change,
-               CAST(ROUND(pct_within_18wk * 100) - ROUND(LAG(pct_within_18wk) OVER w * 100) AS DOUBLE) / 100
-                   AS rtt_pct_mom_change,
-               LAG(pct_within_18wk, 12) OVER w AS same_month_last_year_pct,
-               CAST(ROUND(pct_within_18wk * 100) - ROUND(LAG(pct_within_18wk, 12) OVER w * 100) AS DOUBLE) / 100
-                   AS rtt_pct_yoy_change
-        FROM v_national_rtt_trend
-        WINDOW w AS (ORDER BY period_date)""",
-}
-
 REPORT_VIEWS = ("v_national_rtt_trend", "v_trust_rtt_latest", "v_specialty_rtt", "v_high_risk_trusts",
                 "v_recovery_progress")
 
@@ -63,8 +37,8 @@ def publish_report_views(spark: SparkSession, facts: DataFrame, provider_scores:
     reports.national_trend(base_facts).createOrReplaceTempView("v_national_rtt_trend")
     reports.provider_latest(base_facts, base_scores).createOrReplaceTempView("v_trust_rtt_latest")
     reports.specialty_breakdown(base_facts).createOrReplaceTempView("v_specialty_rtt")
-    for name, sql in VIEW_SQL.items():
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
+    reports.high_risk_providers(spark.table("v_trust_rtt_latest")).createOrReplaceTempView("v_high_risk_trusts")
+    reports.recovery_progress(spark.table("v_national_rtt_trend")).createOrReplaceTempView("v_recovery_progress")
     counts = [spark.table(v).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(v).alias("view_name"), "n_rows")
               for v in REPORT_VIEWS]
     out = counts[0]
@@ -98,6 +72,9 @@ def monthly_refresh(spark: SparkSession, base_dir: str, store_dir: str) -> DataF
     stamp = tables.files.agg(F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("t")).first()
     run = f"{store_dir.rstrip('/')}/run-{stamp.n}-{stamp.t.strftime('%Y%m%dT%H%M%S%f') if stamp.t else 'none'}"
     register = row_count(tables.successions)
+    # A changed register changes the merger flags, so it begins a new run as a new landing does.
+    entries = tables.successions.agg(F.sum(F.xxhash64(*tables.successions.columns).cast("decimal(38,0)"))).first()[0] or 0
+    run = f"{run}-{register}-{int(entries) % (1 << 64):016x}"
 
     raw = _stage(spark, f"{run}/raw_releases", lambda: releases.ingest_releases(tables))
     rejected = _stage(spark, f"{run}/rejected_files", lambda: releases.rejected_files(tables))
