@@ -10,6 +10,7 @@ import re
 import struct
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -177,7 +178,6 @@ def test_line_index_forgets_deleted_documents(spark, docs, nothing):
 
 
 def test_cuckoo_filter_holds_what_was_added():
-    import numpy as np
     values = np.random.default_rng(1).integers(0, 1 << 63, 30_000, dtype=np.uint64)
     held = CuckooFilter()
     held.add(values)
@@ -197,7 +197,7 @@ def test_quality(spark, docs, nothing):
     assert (got[8].n_words, got[8].n_repeat_words, got[8].base_failed, got[8].kept) == (120, 120, True, False)
     assert (got[3].n_words, got[9].n_symbols, got[13].word_chars) == (0, 4, 5000)
     assert line_quality.judge_quality(nothing, field).count() == 0
-    assert line_quality.learn_field(nothing, all_docs).label(got and line_quality.np.ones((2, 9))).all()
+    assert line_quality.learn_field(nothing, all_docs).label(np.ones((2, line_quality.FEATURES))).all()
 
 
 def test_toxicity(spark, docs, nothing):

@@ -34,6 +34,9 @@ RIDGE = 1.0
 # A stronger coupling would let a text's first lines decide for all of them.
 MOST_COUPLING = 0.5
 
+# Features of a line, the first of which is constant.
+FEATURES = 9
+
 SYMBOLS = b"#*$%&|<>"
 LINE_FEED = 10
 
@@ -146,10 +149,8 @@ def _neighbours(labels: list[np.ndarray]) -> np.ndarray:
 
 def fit_field(texts: list[tuple[np.ndarray, bool]]) -> LineField:
     """Fit by pseudo-likelihood to the line features of texts, each with its label as a whole."""
-    width = texts[0][0].shape[1] if texts else 1
-    field = LineField(np.zeros(width), 0.0)
     if len({good for _, good in texts}) < 2:
-        return LineField(np.eye(width)[0], 0.0)  # nothing to tell apart: every line is content
+        return LineField(np.eye(FEATURES)[0], 0.0)  # nothing to tell apart: every line is content
     features = np.concatenate([f for f, _ in texts])
     labels = [np.full(len(f), good) for f, good in texts]
     for turn in range(ROUNDS):
@@ -188,8 +189,7 @@ def learn_field(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMEN
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rows = (docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("good", "text")
             .mapInArrow(_line_features, "good boolean, features binary").collect())
-    width = measure(np.zeros(0, np.uint8), np.zeros(2, np.int64))[1].shape[1]
-    return fit_field([(np.frombuffer(r.features, "<f8").reshape(-1, width), r.good) for r in rows])
+    return fit_field([(np.frombuffer(r.features, "<f8").reshape(-1, FEATURES), r.good) for r in rows])
 
 
 def _judge(field: LineField, share: float):
