@@ -94,10 +94,7 @@ def test_percentile_average_ties(spark):
                                         (70.01, "HIGH"), (100.0, "HIGH")])
 def test_band_edges(spark, score, band):
     df = spark.createDataFrame([(score,)], "composite_risk_score double")
-    lo, hi = scores.BAND_EDGES
-    got = df.select(F.when(F.col("composite_risk_score") <= lo, "LOW")
-                    .when(F.col("composite_risk_score") <= hi, "MEDIUM").otherwise("HIGH")).first()[0]
-    assert got == band
+    assert df.select(scores.risk_band(F.col("composite_risk_score"))).first()[0] == band
 
 
 TRAJECTORIES = [

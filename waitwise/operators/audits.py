@@ -1,4 +1,4 @@
-"""Data-quality audits over the processed facts: repeats, gaps and name variants."""
+"""Data-quality audits: repeats, gaps, name variants and totals that do not add up."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waitwise.functions.text import strip_ws
+from waitwise.operators.transform import ROLLUP_PREFIX, with_clean_counts, with_period
+from waitwise.session import materialize
+
 SERIES_KEYS = ["provider_code", "specialty_code", "rtt_part"]
 
 
@@ -27,7 +31,8 @@ def duplicate_key_audit(facts: DataFrame) -> DataFrame:
 
 def series_gaps(facts: DataFrame) -> DataFrame:
     """Calendar months missing strictly inside each (provider, specialty, part) series."""
-    months = facts.select(*SERIES_KEYS, F.trunc("period_date", "month").alias("missing_month")).distinct()
+    months = materialize(
+        facts.select(*SERIES_KEYS, F.trunc("period_date", "month").alias("missing_month")).distinct())
     bounds = months.groupBy(*SERIES_KEYS).agg(F.min("missing_month").alias("_first"),
                                               F.max("missing_month").alias("_last"))
     expected = bounds.where(F.months_between("_last", "_first") >= 2).select(
@@ -40,7 +45,8 @@ def series_gaps(facts: DataFrame) -> DataFrame:
 
 def provider_name_variants(facts: DataFrame) -> DataFrame:
     """Provider codes reported under more than one exact name."""
-    named = facts.where(F.col("provider_name").isNotNull())
+    named = materialize(facts.where(F.col("provider_name").isNotNull())
+                        .select("provider_code", "provider_name", "period_date").distinct())
     per_code = named.groupBy("provider_code").agg(
         F.count_distinct("provider_name").alias("n_names"),
         F.array_sort(F.collect_set("provider_name")).alias("names"))
@@ -51,3 +57,32 @@ def provider_name_variants(facts: DataFrame) -> DataFrame:
     return (per_code.where(F.col("n_names") >= 2)
             .join(per_month, "provider_code", "left")
             .select("provider_code", "n_names", "names", "n_months_with_several"))
+
+
+TOTAL_CODE = "X999"
+SUPPRESSED_RANGE = (1, 4)
+
+
+def total_row_reconciliation(raw: DataFrame, rollup_prefix: str = ROLLUP_PREFIX) -> DataFrame:
+    """Provider months whose reported Total row cannot equal the sum of its treatment functions.
+
+    A suppressed count (``*``) stands for 1 to 4, so both sides are ranges; a
+    group is reported when the ranges do not meet or one side has no rows.
+    """
+    least, most = SUPPRESSED_RANGE
+    code = F.col("provider_code")
+    rows = (with_period(raw.where(code.isNotNull() & ~code.startswith(rollup_prefix)))
+            .where(F.col("period_date").isNotNull())
+            .withColumn("_hidden", F.coalesce(strip_ws(F.col("total_waiting")) == "*", F.lit(False))))
+    rows = with_clean_counts(rows, ["total_waiting"]).select(
+        "period_date", "provider_code", F.lower("rtt_part").alias("rtt_part"),
+        F.col("specialty_code").eqNullSafe(F.lit(TOTAL_CODE)).alias("_total"),
+        F.when(F.col("_hidden"), F.lit(least)).otherwise(F.col("total_waiting")).cast("long").alias("_low"),
+        F.when(F.col("_hidden"), F.lit(most)).otherwise(F.col("total_waiting")).cast("long").alias("_high"))
+    sums = rows.groupBy("period_date", "provider_code", "rtt_part").agg(
+        F.sum(F.when(F.col("_total"), F.col("_low"))).alias("total_low"),
+        F.sum(F.when(F.col("_total"), F.col("_high"))).alias("total_high"),
+        F.sum(F.when(~F.col("_total"), F.col("_low"))).alias("detail_low"),
+        F.sum(F.when(~F.col("_total"), F.col("_high"))).alias("detail_high"))
+    return sums.where(F.col("total_low").isNull() | F.col("detail_low").isNull()
+                      | (F.col("total_low") > F.col("detail_high")) | (F.col("detail_low") > F.col("total_high")))

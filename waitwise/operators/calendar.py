@@ -83,24 +83,14 @@ def revision_diff(tables: ReleaseTables) -> DataFrame:
     bound = row_count(tables.files)
     rows = parse_landing_lines(tables.lines, ranked, bound, keep_file_id=True)
     rows = with_clean_counts(rows.join(broadcast_if_bounded(ranked.select("file_id", "_rank"), bound), "file_id"))
-    sums = rows.groupBy("source_file", "_rank", *REVISION_KEYS).agg(
-        F.sum("total_waiting").alias("total"),
-        F.sum("gt18_weeks").alias("gt18"),
-        F.sum("gt52_weeks").alias("gt52"))
-    new = sums.where("_rank = 1").drop("_rank").alias("n")
-    old = sums.where("_rank = 2").drop("_rank").alias("o")
-    keys = ["source_file"] + REVISION_KEYS
-    cond = reduce(lambda a, b: a & b, [F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys])
-    j = new.join(old, cond, "full_outer")
-    in_new = F.col("n.source_file").isNotNull()
-    in_old = F.col("o.source_file").isNotNull()
-    change = (F.when(in_new & ~in_old, "added").when(~in_new & in_old, "removed")
-              .when(~(F.col("n.total").eqNullSafe(F.col("o.total")) & F.col("n.gt18").eqNullSafe(F.col("o.gt18"))
-                      & F.col("n.gt52").eqNullSafe(F.col("o.gt52"))), "changed"))
-    return j.select(
-        *[F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in keys],
-        change.alias("change"),
-        F.col("o.total").alias("old_total"), F.col("n.total").alias("new_total"),
-        F.col("o.gt18").alias("old_gt18"), F.col("n.gt18").alias("new_gt18"),
-        F.col("o.gt52").alias("old_gt52"), F.col("n.gt52").alias("new_gt52"),
-    ).where(F.col("change").isNotNull())
+    new, old = F.col("_rank") == 1, F.col("_rank") == 2
+    measures = {"total": "total_waiting", "gt18": "gt18_weeks", "gt52": "gt52_weeks"}
+    sums = rows.groupBy("source_file", *REVISION_KEYS).agg(
+        F.count(F.when(new, 1)).alias("_n_new"), F.count(F.when(old, 1)).alias("_n_old"),
+        *[F.sum(F.when(which, F.col(col))).alias(f"{when}_{short}")
+          for short, col in measures.items() for when, which in (("old", old), ("new", new))])
+    same = reduce(lambda a, b: a & b, [F.col(f"new_{m}").eqNullSafe(F.col(f"old_{m}")) for m in measures])
+    change = (F.when(F.col("_n_old") == 0, "added").when(F.col("_n_new") == 0, "removed").when(~same, "changed"))
+    return (sums.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("source_file", *REVISION_KEYS, "change",
+                    *[f"{when}_{m}" for m in measures for when in ("old", "new")]))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from waitwise.functions.exact import round_2dp_half_even
 from waitwise.functions.staging import with_staged
 from waitwise.operators import forecast_model
+from waitwise.session import materialize
 from waitwise.operators.forecast_model import COEF_COLUMNS, WINTER_MONTHS, YEARLY_ORDER, WINTER_ORDER, Z_95
 
 # The model module is self-contained (NumPy and pandas only); ship it to
@@ -71,6 +72,21 @@ def provider_monthly_series(facts: DataFrame) -> DataFrame:
     return g.select(*PANEL_KEYS, F.col("period_date").alias("ds"), F.col("_w").cast("double").alias("y"))
 
 
+SERIES_KEYS = ["series", *PANEL_KEYS]
+
+
+def all_series(facts: DataFrame) -> DataFrame:
+    """The national series and, named ``provider``, every provider and treatment function series.
+
+    Columns: series, provider_code and specialty_code (null for national series), ds, y.
+    """
+    cells = materialize(facts.groupBy(*PANEL_KEYS, "period_date").agg(
+        F.sum("total_waiting").alias("total_waiting"), F.sum("within_18_weeks").alias("within_18_weeks")))
+    no_key = F.lit(None).cast("string")
+    national = national_series(cells).select("series", *[no_key.alias(k) for k in PANEL_KEYS], "ds", "y")
+    return national.unionByName(provider_monthly_series(cells).withColumn("series", F.lit("provider")))
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
@@ -162,8 +178,15 @@ def _sum_array(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
 
+def _weighted(weights: Column, terms: Column) -> Column:
+    return _sum_array(F.zip_with(weights, terms, lambda b, x: b * x))
+
+
 def forecast_predict(frame: DataFrame, coefs: DataFrame, keys: list[str]) -> DataFrame:
-    """Point forecast, trend and 95% bounds for every row of ``frame`` (keys, ds, ...).
+    """Point forecast, its parts and 95% bounds for every row of ``frame`` (keys, ds, ...).
+
+    ``trend`` is in units of y; ``yearly`` and ``winter_pressure`` are
+    fractions of it, so ``yhat = trend * (1 + yearly + winter_pressure)``.
 
     Rows whose series did not fit (status other than ``ok``) get null values.
     Bounds widen beyond the history with the variance of future trend
@@ -175,14 +198,14 @@ def forecast_predict(frame: DataFrame, coefs: DataFrame, keys: list[str]) -> Dat
     t = F.when(F.col("span_days") > 0, F.datediff("ds", "first_ds") / F.col("span_days")).otherwise(F.lit(0.0))
     staged = with_staged(j, {
         "_t": t,
-        "_x": F.concat(yearly_terms(F.col("ds")), winter_terms(F.col("ds"))),
+        "_yearly": _weighted(F.slice("beta", 1, 2 * YEARLY_ORDER), yearly_terms(F.col("ds"))),
+        "_winter": _weighted(F.slice("beta", 2 * YEARLY_ORDER + 1, 2 * WINTER_ORDER), winter_terms(F.col("ds"))),
     })
     tt = F.col("_t")
     hinge = _sum_array(F.zip_with("cp_t", "delta", lambda s, d: d * F.greatest(tt - s, F.lit(0.0))))
-    seasonal = _sum_array(F.zip_with("beta", "_x", lambda b, x: b * x))
     staged = with_staged(staged, {
         "_g": F.col("m") + F.col("k") * tt + hinge,
-        "_s": F.lit(1.0) + seasonal,
+        "_s": F.lit(1.0) + F.col("_yearly") + F.col("_winter"),
         "_lam": F.when(F.size("delta") > 0,
                        F.aggregate("delta", F.lit(0.0), lambda acc, x: acc + F.abs(x)) / F.size("delta"))
                  .otherwise(F.lit(0.0)),
@@ -194,11 +217,13 @@ def forecast_predict(frame: DataFrame, coefs: DataFrame, keys: list[str]) -> Dat
     out = staged.withColumns({
         "yhat": F.when(ok, yhat),
         "trend": F.when(ok, F.col("_g") * F.col("y_scale")),
+        "yearly": F.when(ok, F.col("_yearly")),
+        "winter_pressure": F.when(ok, F.col("_winter")),
         "_sd": F.when(ok, sd),
     })
     return (out.withColumn("yhat_lower", F.col("yhat") - F.lit(Z_95) * F.col("_sd"))
             .withColumn("yhat_upper", F.col("yhat") + F.lit(Z_95) * F.col("_sd"))
-            .drop(*[c for c, _ in COEF_COLUMNS if c != "status"], "_t", "_x", "_g", "_s", "_lam", "_sd"))
+            .drop(*[c for c, _ in COEF_COLUMNS if c != "status"], "_t", "_yearly", "_winter", "_g", "_s", "_lam", "_sd"))
 
 
 # --- national forecast, errors, backtest, panel ---------------------------------------
@@ -284,3 +309,99 @@ def forecast_provider_series(panel: DataFrame, changepoints=CHANGEPOINTS, prior_
 
     return (panel.select(*keys, "ds", "y").repartition(_fit_tasks(panel), *keys).groupBy(*keys)
             .applyInPandas(fit_group, schema))
+
+
+def forecast_components(series: DataFrame, keys: list[str] = SERIES_KEYS, changepoints=CHANGEPOINTS,
+                        prior_scale: float = PRIOR_SCALE, horizon: int = HORIZON) -> DataFrame:
+    """Trend, yearly and winter-pressure parts of every series' forecast.
+
+    Rows: history months (with ``y``) and ``horizon`` future months. Series
+    of a single month cannot be fitted and give no rows.
+    """
+    ahead = future_frame(series, keys, horizon).where(~F.col("is_history"))
+    frame = series.select(*keys, "ds", F.lit(True).alias("is_history"), "y").unionByName(
+        ahead.select(*keys, "ds", "is_history", F.lit(None).cast("double").alias("y")))
+    pred = forecast_predict(frame, forecast_fit(series, keys, changepoints, prior_scale), keys)
+    return pred.where(F.col("status") == "ok").select(
+        *keys, "ds", "is_history", "y", "trend", "yearly", "winter_pressure",
+        (F.col("yearly") + F.col("winter_pressure")).alias("multiplicative_terms"), "yhat")
+
+
+# Held-out error (%) above which a series counts as one that the model cannot follow.
+POORLY_FOLLOWED_MAPE = 18.7
+
+
+def _series_errors(train: DataFrame, scored: DataFrame, keys: list[str], prefix: str, **model) -> DataFrame:
+    """Error of a fit on ``train`` at the months of ``scored``, per series."""
+    pred = forecast_predict(scored.select(*keys, "ds", "y"), forecast_fit(train, keys, **model), keys)
+    miss = F.col("y") - F.col("yhat")
+    mae = F.avg(F.abs(miss))
+    return pred.where(F.col("yhat").isNotNull()).groupBy(*keys).agg(
+        (F.avg(F.when(F.col("y") != 0, F.abs(miss / F.col("y")))) * F.lit(100.0)).alias(f"{prefix}_mape"),
+        F.greatest(F.sqrt(F.avg(miss * miss)), mae).alias(f"{prefix}_rmse"), mae.alias(f"{prefix}_mae"))
+
+
+def provider_forecast_errors(panel: DataFrame, holdout: int = HORIZON, keys: list[str] = PANEL_KEYS,
+                             changepoints=CHANGEPOINTS, prior_scale: float = PRIOR_SCALE) -> DataFrame:
+    """In-sample and held-out error of every panel series.
+
+    ``test_*`` fits without the last ``holdout`` months and scores those;
+    series that would keep fewer than two months have no test.
+    """
+    one = Window.partitionBy(*keys)
+    aged = materialize(panel.withColumn("_age", F.row_number().over(one.orderBy(F.col("ds").desc())))
+                       .withColumn("n_months", F.count(F.lit(1)).over(one)))
+    tested = aged.where(F.col("n_months") >= holdout + 2)
+    model = {"changepoints": changepoints, "prior_scale": prior_scale}
+    fit = _series_errors(aged, aged, keys, "fit", **model)
+    test = _series_errors(tested.where(F.col("_age") > holdout), tested.where(F.col("_age") <= holdout), keys,
+                          "test", **model)
+    sizes = aged.where(F.col("_age") == 1).select(*keys, "n_months")
+    status = (F.when(F.col("n_months") >= holdout + 2, "ok").when(F.col("n_months") >= 2, "no_test")
+              .otherwise("too_short"))
+    joined = _null_safe_join(_null_safe_join(sizes, fit, keys, "left"), test, keys, "left")
+    return joined.select(*keys, "n_months", status.alias("status"), "fit_mape", "fit_rmse", "fit_mae",
+                         "test_mape", "test_rmse", "test_mae",
+                         (F.col("test_mape") > F.lit(POORLY_FOLLOWED_MAPE)).alias("poorly_followed"))
+
+
+RECOVERY_DEADLINE = "2025-03-01"
+
+
+def recovery_forecast(facts: DataFrame, target_pct: float = 92.0, deadline: str = RECOVERY_DEADLINE,
+                      changepoints=CHANGEPOINTS, prior_scale: float = PRIOR_SCALE) -> DataFrame:
+    """Forecast share within 18 weeks up to ``deadline``: nationally (null code) and per reporting provider.
+
+    Providers without rows in the latest month are left out. A series of one
+    month, or one that already reaches the deadline, has null forecasts.
+    """
+    monthly = materialize(facts.groupBy("provider_code", "period_date").agg(
+        F.sum("within_18_weeks").alias("_in"), F.sum("total_waiting").alias("_tot")))
+    newest = monthly.agg(F.max("period_date").alias("_newest"))
+    # One row: safe to broadcast.
+    reporting = monthly.join(F.broadcast(newest), F.col("period_date") == F.col("_newest")).select("provider_code")
+    national = monthly.groupBy("period_date").agg(F.sum("_in").alias("_in"), F.sum("_tot").alias("_tot"))
+    rows = monthly.join(reporting, "provider_code", "left_semi").unionByName(
+        national.withColumn("provider_code", F.lit(None).cast("string")))
+    keys = ["provider_code"]
+    series = rows.select(*keys, F.col("period_date").alias("ds"), (F.col("_in") * 100 / F.col("_tot")).alias("y"))
+    end = F.to_date(F.lit(deadline))
+    following = F.add_months(F.trunc(F.max("ds"), "month"), 1)
+    ahead = series.groupBy(*keys).agg(following.alias("_next")).where(F.col("_next") <= end).select(
+        *keys, F.explode(F.sequence("_next", end, F.expr("INTERVAL 1 MONTH"))).alias("ds"),
+        F.lit(False).alias("is_history"), F.lit(None).cast("double").alias("y"))
+    frame = series.withColumn("is_history", F.lit(True)).unionByName(ahead)
+    pred = forecast_predict(frame, forecast_fit(series, keys, changepoints, prior_scale), keys)
+    future = ~F.col("is_history") & F.col("yhat").isNotNull()
+    at_end = future & (F.col("ds") == end)
+    g = pred.groupBy(*keys).agg(
+        F.count(F.when(F.col("is_history"), 1)).alias("n_months"), F.count(F.when(future, 1)).alias("_ahead"),
+        F.max(F.when(at_end, F.col("yhat"))).alias("pct_mar_2025"),
+        F.max(F.when(at_end, F.col("yhat_lower"))).alias("pct_lower"),
+        F.max(F.when(at_end, F.col("yhat_upper"))).alias("pct_upper"),
+        F.min(F.when(future & (F.col("yhat") >= F.lit(target_pct)), F.col("ds"))).alias("first_month_at_target"),
+        F.avg(F.when(F.col("is_history"), F.abs(F.col("y") - F.col("yhat")))).alias("_mae"))
+    some = F.col("_ahead") > 0
+    return g.select(*keys, "n_months", "pct_mar_2025", "pct_lower", "pct_upper", "first_month_at_target",
+                    F.when(some, F.col("first_month_at_target").isNotNull()).alias("on_track_by_mar_2025"),
+                    F.when(some, F.col("_mae")).alias("fit_mae"))

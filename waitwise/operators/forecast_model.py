@@ -81,6 +81,7 @@ def fit_map(t: np.ndarray, y: np.ndarray, X: np.ndarray, cp_t: np.ndarray, prior
     sigma2 = max(float(np.var(y)), SIGMA_FLOOR ** 2)
     damping = 1e-3
     obj, rss = _objective(y, base, X, theta, beta, sigma2, prior_scale)
+    converged = False
     for _ in range(max_iter):
         g = base @ theta
         s = 1.0 + X @ beta
@@ -112,7 +113,8 @@ def fit_map(t: np.ndarray, y: np.ndarray, X: np.ndarray, cp_t: np.ndarray, prior
                 improved = True
                 break
             damping *= 5.0
-        if not improved:
+        if not improved:  # no step lowers the objective any further
+            converged = True
             break
         # Mode of sigma given the residuals under the half-normal prior.
         s2 = SIGMA_PRIOR_SD ** 2
@@ -120,9 +122,10 @@ def fit_map(t: np.ndarray, y: np.ndarray, X: np.ndarray, cp_t: np.ndarray, prior
         prev = obj
         obj, rss = _objective(y, base, X, theta, beta, sigma2, prior_scale)
         if abs(prev - new_obj) <= tol * max(abs(prev), 1e-12) or np.max(np.abs(step)) < 1e-7:
+            converged = True
             break
     return {"m": float(theta[0]), "k": float(theta[1]), "delta": theta[2:].tolist(),
-            "beta": beta.tolist(), "sigma": float(np.sqrt(sigma2))}
+            "beta": beta.tolist(), "sigma": float(np.sqrt(sigma2)), "converged": converged}
 
 
 def automatic_changepoints(ds: np.ndarray, n_changepoints: int = 25, share: float = 0.8) -> np.ndarray:
@@ -140,6 +143,7 @@ COEF_COLUMNS = [
     ("span_days", "double"), ("y_scale", "double"), ("changepoints", "array<date>"),
     ("cp_t", "array<double>"), ("k", "double"), ("m", "double"), ("delta", "array<double>"),
     ("beta", "array<double>"), ("sigma", "double"), ("prior_scale", "double"),
+    ("converged", "boolean"),
 ]
 
 
@@ -158,7 +162,7 @@ def fit_frame(pdf: pd.DataFrame, keys: list[str], changepoints: list[str] | None
     n = len(ds)
     row.update({"status": "too_short", "n_obs": n, "first_ds": None, "last_ds": None, "span_days": None,
                 "y_scale": None, "changepoints": [], "cp_t": [], "k": None, "m": None, "delta": [],
-                "beta": [], "sigma": None, "prior_scale": prior_scale})
+                "beta": [], "sigma": None, "prior_scale": prior_scale, "converged": None})
     if n >= 1:
         row["first_ds"], row["last_ds"] = ds[0].astype(object), ds[-1].astype(object)
     if n < 2:

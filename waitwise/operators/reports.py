@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitwise.functions.exact import diff_2dp, gap_pct, hundredths, share_pct
+from waitwise.operators.scores import with_risk_scores
+from waitwise.session import materialize
 
 TARGET_PCT = 92.0
 CLOSE_TO_TARGET_PCT = 75.0
@@ -89,11 +91,17 @@ def _specialty_shares(g: DataFrame, partition: list[str]) -> DataFrame:
                     F.rank().over(rank_w).cast("int").alias("worst_rank")))
 
 
+def _latest_month(monthly: DataFrame) -> DataFrame:
+    """Rows of the latest month of a table with one row per treatment function and month."""
+    return (monthly.withColumn("_latest", F.max("period_date").over(Window.partitionBy()))
+            .where(F.col("period_date") == F.col("_latest")).drop("_latest"))
+
+
 def specialty_breakdown(facts: DataFrame) -> DataFrame:
     """Treatment functions of the latest month ranked by share waiting over 18 weeks."""
-    g = latest_month_rows(facts).groupBy("specialty_name", "period_date").agg(*_sums(
+    g = facts.groupBy("specialty_name", "period_date").agg(*_sums(
         total_waiting="total_waiting", over_18_weeks="gt18_weeks", _over_52="gt52_weeks"))
-    return _specialty_shares(g, []).orderBy(F.col("pct_over_18wk").desc_nulls_last(), "worst_rank", "specialty")
+    return _specialty_shares(_latest_month(g), []).orderBy(F.col("pct_over_18wk").desc_nulls_last(), "worst_rank", "specialty")
 
 
 def specialty_rank_history(facts: DataFrame) -> DataFrame:
@@ -185,15 +193,16 @@ def headline_kpis(facts: DataFrame, target_pct: float = TARGET_PCT) -> DataFrame
     and its size, latest month, share of that month's providers below target,
     and the best and worst provider of that month (ties: smallest code).
     """
-    months = facts.groupBy("period_date").agg(F.sum("total_waiting").alias("_w"))
+    monthly = materialize(facts.groupBy("provider_code", "period_date").agg(*_sums(
+        total_waiting="total_waiting", within_18_weeks="within_18_weeks")))
+    months = monthly.groupBy("period_date").agg(F.sum("total_waiting").alias("_w"))
     # min over (-total, month) = largest total, earliest month.
     peak = months.agg(
         F.min(F.struct((-F.col("_w")).alias("neg_w"), F.col("period_date").alias("d"))).alias("_pk"),
         F.max("period_date").alias("latest_month"))
-    n_prov = facts.agg(F.count_distinct("provider_code").alias("n_providers"))
-    per_provider = (latest_month_rows(facts).groupBy("provider_code")
-                    .agg(F.sum("within_18_weeks").alias("_in"), F.sum("total_waiting").alias("_tot"))
-                    .withColumn("_p", share_pct(F.col("_in"), F.col("_tot"), "away")))
+    n_prov = monthly.agg(F.count_distinct("provider_code").alias("n_providers"))
+    per_provider = latest_month_rows(monthly).withColumn(
+        "_p", share_pct(F.col("within_18_weeks"), F.col("total_waiting"), "away"))
     prov = per_provider.agg(
         F.count("_p").alias("_n"),
         F.count(F.when(F.col("_p") < F.lit(target_pct), 1)).alias("_below"),
@@ -214,3 +223,44 @@ def headline_kpis(facts: DataFrame, target_pct: float = TARGET_PCT) -> DataFrame
         (-F.col("_best.k")).alias("best_pct"),
         F.col("_worst.c").alias("worst_provider"),
         F.col("_worst.k").alias("worst_pct"))
+
+
+def parent_org_rollup(facts: DataFrame) -> DataFrame:
+    """Monthly totals per parent organisation, for months whose releases name parents.
+
+    Rows without a parent form a group of their own, so a month's groups add
+    up to the national total.
+    """
+    keys = ["period_date", "provider_parent_code"]
+    per_provider = facts.groupBy(*keys, "provider_code").agg(*_sums(
+        total_waiting="total_waiting", within_18_weeks="within_18_weeks",
+        over_18_weeks="gt18_weeks", over_52_weeks="gt52_weeks"))
+    counts = ["total_waiting", "within_18_weeks", "over_18_weeks", "over_52_weeks"]
+    g = per_provider.groupBy(*keys).agg(F.count("provider_code").alias("n_providers"), *_sums(**{c: c for c in counts}))
+    named = F.count("provider_parent_code").over(Window.partitionBy("period_date"))
+    return (g.withColumn("_named", named).where(F.col("_named") > 0)
+            .select(*keys, "n_providers", *counts,
+                    share_pct(F.col("within_18_weeks"), F.col("total_waiting"), "away").alias("pct_within_18wk")))
+
+
+def specialty_risk_scores(facts: DataFrame, target_pct: float = TARGET_PCT) -> DataFrame:
+    """Risk scores of the latest month's treatment functions, with risk and long-wait ranks.
+
+    The scores follow the rules for providers, over national totals per
+    treatment function name; growth compares with the name's previous month.
+    """
+    g = facts.groupBy("specialty_name", "period_date").agg(*_sums(
+        total_waiting="total_waiting", gt52_weeks="gt52_weeks", _within="within_18_weeks", _over_18="gt18_weeks"))
+    before = F.lag("total_waiting").over(Window.partitionBy("specialty_name").orderBy("period_date"))
+    growth = F.when(before != 0, (F.col("total_waiting") / before - F.lit(1.0)) * F.lit(100.0))
+    latest = _latest_month(g.withColumn("backlog_mom_pct", growth)).select(
+        F.col("specialty_name").alias("specialty"), "period_date", "total_waiting", "gt52_weeks",
+        share_pct(F.col("_within"), F.col("total_waiting"), "even").alias("pct_within_18wk"), "backlog_mom_pct",
+        F.rank().over(Window.orderBy((F.col("_over_18") * F.lit(100.0) / F.col("total_waiting")).desc_nulls_last()))
+        .cast("int").alias("long_wait_rank"))
+    scored = with_risk_scores(materialize(latest), target_pct)
+    by_score = F.rank().over(Window.orderBy(F.col("composite_risk_score").desc_nulls_last()))
+    return scored.select(
+        "specialty", "period_date", "total_waiting", "gt52_weeks", "pct_within_18wk", "backlog_mom_pct",
+        "score_rtt", "score_backlog", "score_52wk", "score_growth", "composite_risk_score", "risk_band",
+        F.when(F.col("composite_risk_score").isNotNull(), by_score).cast("int").alias("risk_rank"), "long_wait_rank")

@@ -48,6 +48,9 @@ def _last_non_null(col: str, order: Column) -> Column:
     return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), order)).alias(col)
 
 
+# Fact columns that scoring a provider reads.
+SCORING_COLUMNS = ("source_file", "line_no", "provider_code", "specialty_code", "rtt_part", "period_date",
+                   "total_waiting", "gt52_weeks", "pct_within_18wk")
 SNAPSHOT_COLUMNS = ("period_date", "specialty_code", "rtt_part", "total_waiting", "gt52_weeks",
                     "pct_within_18wk", "backlog_mom_pct")
 
@@ -62,6 +65,12 @@ def latest_snapshot(growth: DataFrame) -> DataFrame:
     return growth.groupBy("provider_code").agg(*[_last_non_null(c, order) for c in SNAPSHOT_COLUMNS])
 
 
+def risk_band(score: Column) -> Column:
+    """LOW up to the first edge, MEDIUM up to the second, HIGH above; null without a score."""
+    low, medium = BAND_EDGES
+    return F.when(score <= low, "LOW").when(score <= medium, "MEDIUM").when(score.isNotNull(), "HIGH")
+
+
 def with_risk_scores(snap: DataFrame, target_pct: float = TARGET_PCT) -> DataFrame:
     """Add the four score parts, composite_risk_score and risk_band.
 
@@ -94,11 +103,8 @@ def with_risk_scores(snap: DataFrame, target_pct: float = TARGET_PCT) -> DataFra
         pct.isNotNull() & F.col("score_backlog").isNotNull() & F.col("score_52wk").isNotNull()
         & F.col("score_growth").isNotNull(),
         F.least(F.greatest(comp_h, F.lit(0)), F.lit(10000)) / F.lit(100.0))
-    lo, hi = BAND_EDGES
-    band = (F.when(F.col("composite_risk_score") <= lo, "LOW")
-            .when(F.col("composite_risk_score") <= hi, "MEDIUM")
-            .when(F.col("composite_risk_score").isNotNull(), "HIGH"))
-    return (df.withColumn("composite_risk_score", composite).withColumn("risk_band", band)
+    return (df.withColumn("composite_risk_score", composite)
+            .withColumn("risk_band", risk_band(F.col("composite_risk_score")))
             .drop("_growth_floor"))
 
 

@@ -9,7 +9,7 @@ its size is proven small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwise.functions.exact import share_pct
@@ -81,12 +81,17 @@ def succession_entries(successions: DataFrame) -> DataFrame:
     then latest recorded_at, then smallest successor_code (nulls last) wins.
     Columns: predecessor_code, successor_code, change_type, effective_date.
     """
-    order = Window.partitionBy("predecessor_code").orderBy(
-        F.col("effective_date").desc_nulls_last(), F.col("recorded_at").desc_nulls_last(),
-        F.col("successor_code").asc_nulls_last(), F.col("change_type").asc_nulls_last())
+    latest_first = F.struct(
+        F.col("effective_date").isNull().alias("undated"), (-F.unix_date("effective_date")).alias("day"),
+        F.col("recorded_at").isNull().alias("unrecorded"),
+        (-F.unix_micros(F.col("recorded_at").cast("timestamp"))).alias("moment"),
+        F.col("successor_code").isNull().alias("closed"), "successor_code",
+        F.col("change_type").isNull().alias("untyped"), "change_type", "effective_date")
+    # A plain aggregate tells the optimizer that codes are unique, so reports
+    # that use no merger column drop the join with the register.
     return (successions.where(F.col("predecessor_code").isNotNull())
-            .withColumn("_r", F.row_number().over(order)).where("_r = 1")
-            .select("predecessor_code", "successor_code", "change_type", "effective_date"))
+            .groupBy("predecessor_code").agg(F.min(latest_first).alias("_e"))
+            .select("predecessor_code", "_e.successor_code", "_e.change_type", "_e.effective_date"))
 
 
 def with_merger_flags(df: DataFrame, successions: DataFrame, register_bound: int) -> DataFrame:

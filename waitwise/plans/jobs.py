@@ -2,7 +2,8 @@
 
 ``base_dir`` holds the landing tables ``release_files``, ``release_lines``
 and ``org_successions`` as Parquet. Every job derives what it needs from
-those tables with Spark, lazily; nothing is collected.
+those tables with Spark; nothing is collected. Jobs that read an
+intermediate more than once compute it when they are called.
 """
 
 from __future__ import annotations
@@ -31,16 +32,16 @@ class Pipeline:
     def facts(self) -> DataFrame:
         return transform.transform_releases(self.raw(), self.tables.successions, self.register_bound())
 
-    def shared_facts(self) -> DataFrame:
-        """The facts computed once, for jobs that read them in several branches."""
-        return materialize(self.facts())
+    def shared_facts(self, *columns: str) -> DataFrame:
+        """The facts' ``columns`` (default: all) computed once, for jobs that read them in several branches."""
+        return materialize(self.facts().select(*(columns or ["*"])))
 
     def national_series(self) -> DataFrame:
         """Both national monthly series, computed once (one row per month and series)."""
         return materialize(forecast.national_series(self.facts()))
 
     def scores(self) -> DataFrame:
-        return scores.score_providers(self.shared_facts())
+        return scores.score_providers(self.shared_facts(*scores.SCORING_COLUMNS))
 
 
 # --- sources -------------------------------------------------------------
@@ -96,7 +97,7 @@ def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scores.risk_scores(Pipeline(spark, base_dir).shared_facts())
+    return scores.risk_scores(Pipeline(spark, base_dir).facts())
 
 
 def improvement_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def score_providers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def provider_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scores.rollup_risk_scores(Pipeline(spark, base_dir).shared_facts())
+    return scores.rollup_risk_scores(Pipeline(spark, base_dir).facts())
 
 
 # --- reports -------------------------------------------------------------
@@ -122,17 +123,16 @@ def national_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def provider_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    facts = Pipeline(spark, base_dir).shared_facts()
+    facts = Pipeline(spark, base_dir).shared_facts(*scores.SCORING_COLUMNS, "provider_name", "within_18_weeks")
     return reports.provider_latest(facts, scores.score_providers(facts))
 
 
 def specialty_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.specialty_breakdown(Pipeline(spark, base_dir).shared_facts())
+    return reports.specialty_breakdown(Pipeline(spark, base_dir).facts())
 
 
 def high_risk_providers(spark: SparkSession, base_dir: str) -> DataFrame:
-    facts = Pipeline(spark, base_dir).shared_facts()
-    return reports.high_risk_providers(reports.provider_latest(facts, scores.score_providers(facts)))
+    return reports.high_risk_providers(provider_latest(spark, base_dir))
 
 
 def recovery_progress(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,7 +160,15 @@ def rtt_part_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.headline_kpis(Pipeline(spark, base_dir).shared_facts())
+    return reports.headline_kpis(Pipeline(spark, base_dir).facts())
+
+
+def parent_org_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.parent_org_rollup(Pipeline(spark, base_dir).facts())
+
+
+def specialty_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.specialty_risk_scores(Pipeline(spark, base_dir).facts())
 
 
 # --- successions -----------------------------------------------------------
@@ -184,7 +192,7 @@ def adjusted_backlog_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def adjusted_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scores.rollup_risk_scores(mergers.merger_adjusted_series(Pipeline(spark, base_dir).shared_facts()))
+    return scores.rollup_risk_scores(mergers.merger_adjusted_series(Pipeline(spark, base_dir).facts()))
 
 
 # --- audits and timeliness ----------------------------------------------------
@@ -194,11 +202,15 @@ def duplicate_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.series_gaps(Pipeline(spark, base_dir).shared_facts())
+    return audits.series_gaps(Pipeline(spark, base_dir).facts())
 
 
 def provider_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.provider_name_variants(Pipeline(spark, base_dir).shared_facts())
+    return audits.provider_name_variants(Pipeline(spark, base_dir).facts())
+
+
+def total_row_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.total_row_reconciliation(Pipeline(spark, base_dir).raw())
 
 
 def release_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,13 +260,12 @@ def forecast_design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.forecast_fit(Pipeline(spark, base_dir).national_series(), ["series"])
+    return forecast.forecast_fit(forecast.all_series(Pipeline(spark, base_dir).facts()), forecast.SERIES_KEYS)
 
 
 def forecast_predict(spark: SparkSession, base_dir: str) -> DataFrame:
-    series = Pipeline(spark, base_dir).national_series()
-    coefs = forecast.forecast_fit(series, ["series"])
-    return forecast.forecast_predict(forecast.future_frame(series, ["series"]), coefs, ["series"])
+    series, keys = forecast.all_series(Pipeline(spark, base_dir).facts()), forecast.SERIES_KEYS
+    return forecast.forecast_predict(forecast.future_frame(series, keys), forecast.forecast_fit(series, keys), keys)
 
 
 def forecast_national(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -274,6 +285,20 @@ def forecast_provider_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.forecast_provider_series(forecast.provider_monthly_series(Pipeline(spark, base_dir).facts()))
 
 
+def provider_forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.provider_forecast_errors(forecast.provider_monthly_series(Pipeline(spark, base_dir).facts()))
+
+
+def recovery_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.recovery_forecast(Pipeline(spark, base_dir).facts())
+
+
+def write_forecast_components(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Write the forecast components of every series to the new folder ``path``; returns the table."""
+    forecast.forecast_components(forecast.all_series(Pipeline(spark, base_dir).facts())).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- publishing ------------------------------------------------------------------
 
 def publish_report_views(spark: SparkSession, base_dir: str) -> DataFrame:

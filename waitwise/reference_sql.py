@@ -17,11 +17,12 @@ _PACKAGE = "waitwise"
 _MACROS = ("functions", "exact_macros.sql")
 _FRAGMENTS = (("sources", "release_rows.sql"), ("operators", "fact_rows.sql"),
               ("operators", "provider_scores.sql"))
-# Extra shared CTEs some statements read: whole-provider scoring over facts or
-# over merger-adjusted rows.
+# Extra shared CTEs some statements read: scoring of whole providers (over facts or
+# merger-adjusted rows) or of treatment functions.
 _EXTRA = {
     "provider_risk_rollup": (("operators", "score_input_facts.sql"), ("operators", "rollup_scores.sql")),
     "adjusted_risk_scores": (("operators", "score_input_adjusted.sql"), ("operators", "rollup_scores.sql")),
+    "specialty_risk_scores": (("operators", "score_input_specialties.sql"), ("operators", "rollup_scores.sql")),
 }
 
 # Query name -> package folder holding its reference statement.
@@ -68,6 +69,9 @@ REFERENCE_QUERIES = {
     "future_frame": "operators",
     "resolve_successor_chains": "operators",
     "revision_diff": "operators",
+    "parent_org_rollup": "operators",
+    "specialty_risk_scores": "operators",
+    "total_row_reconciliation": "operators",
 }
 
 
