@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from waitwise.operators.transform import with_clean_counts
 from waitwise.sources.releases import (
     DATED_NAME_PATTERN,
+    RAW_COLUMNS,
     landing_headers,
     parse_landing_lines,
     publisher_of,
@@ -94,3 +95,24 @@ def revision_diff(tables: ReleaseTables) -> DataFrame:
     return (sums.withColumn("change", change).where(F.col("change").isNotNull())
             .select("source_file", *REVISION_KEYS, "change",
                     *[f"{when}_{m}" for m in measures for when in ("old", "new")]))
+
+
+def forced_reload(tables: ReleaseTables, as_of: dt.date = AS_OF, lag_months: int = PUBLICATION_LAG_MONTHS,
+                  n_months: int = 12) -> DataFrame:
+    """Raw rows after a reload by force of the newest ``n_months`` monthly releases.
+
+    A load that skips the names it holds keeps each name's first accepted
+    landing. The forced months, which end ``lag_months`` before ``as_of``, get
+    their latest accepted landing instead. ``reloaded`` marks their rows.
+    """
+    last = F.add_months(F.trunc(F.lit(as_of), "month"), -lag_months)
+    name = F.col("source_file")
+    forced = F.coalesce(name.rlike(DATED_NAME_PATTERN)
+                        & release_month_of(name).between(F.add_months(last, 1 - n_months), last), F.lit(False))
+    landings = landing_headers(tables).where("is_release_name AND has_lines AND accepted")
+    age = F.struct("landed_at", "file_id")
+    held = (landings.groupBy("source_file").agg(F.min(age).alias("first"), F.max(age).alias("latest"))
+            .select(F.when(forced, F.col("latest")).otherwise(F.col("first"))["file_id"].alias("file_id")))
+    rows = parse_landing_lines(tables.lines, landings.join(held, "file_id", "left_semi"), row_count(tables.files),
+                               keep_file_id=True)
+    return rows.select("source_file", "line_no", "file_id", forced.alias("reloaded"), *RAW_COLUMNS[2:])

@@ -226,6 +226,12 @@ def revision_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar.revision_diff(read_release_tables(spark, base_dir))
 
 
+def write_forced_reload(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Write the raw table after a forced reload to the new folder ``path``; returns the table."""
+    calendar.forced_reload(read_release_tables(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- approximate dashboards -----------------------------------------------------
 
 def provider_performance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ and later stages read the written tables, not the lineage of earlier ones.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,20 +50,24 @@ def publish_report_views(spark: SparkSession, facts: DataFrame, provider_scores:
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _complete_table(spark: SparkSession, path: str) -> str | None:
+    """The folder of a finished attempt under ``path``, if there is one."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found[0].getPath().getParent().toString() if found else None
+
 
+def _write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> str:
+    """The folder of the finished table under ``path``; if there is none, ``build()`` is written there first.
 
-def _stage(spark: SparkSession, path: str, build, partition_by: str | None = None) -> DataFrame:
-    """Write ``build()`` to ``path`` unless a complete table is already there; read it back."""
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        writer = build().write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-    return spark.read.parquet(path)
+    Each attempt has a folder of its own, so one that failed is left as it is.
+    """
+    table = _complete_table(spark, path)
+    if not table:
+        table = f"{path}/{uuid.uuid4().hex}"
+        writer = build().write
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(table)
+    return table
 
 
 def monthly_refresh(spark: SparkSession, base_dir: str, store_dir: str) -> DataFrame:
@@ -76,26 +83,27 @@ def monthly_refresh(spark: SparkSession, base_dir: str, store_dir: str) -> DataF
     entries = tables.successions.agg(F.sum(F.xxhash64(*tables.successions.columns).cast("decimal(38,0)"))).first()[0] or 0
     run = f"{run}-{register}-{int(entries) % (1 << 64):016x}"
 
-    raw = _stage(spark, f"{run}/raw_releases", lambda: releases.ingest_releases(tables))
-    rejected = _stage(spark, f"{run}/rejected_files", lambda: releases.rejected_files(tables))
-    facts = _stage(spark, f"{run}/rtt_processed",
-                   lambda: transform.transform_releases(raw, tables.successions, register), "period_date")
-    bad = _stage(spark, f"{run}/bad_period_rows", lambda: transform.bad_period_rows(raw))
-    provider_scores = _stage(spark, f"{run}/trust_risk_scores", lambda: scores.score_providers(facts))
-    series = _stage(spark, f"{run}/national_series", lambda: forecast.national_series(facts))
-    national = _stage(spark, f"{run}/national_forecast", lambda: forecast.forecast_national(series))
-    wl = _stage(spark, f"{run}/forecast_waiting_list", lambda: national.where("series = 'waiting_list'"))
-    rate = _stage(spark, f"{run}/forecast_rtt_rate", lambda: national.where("series = 'rtt_rate'"))
-    errors = _stage(spark, f"{run}/forecast_errors", lambda: forecast.forecast_errors(series, national))
-    panel = _stage(spark, f"{run}/provider_forecast",
-                   lambda: forecast.forecast_provider_series(forecast.provider_monthly_series(facts)))
+    written = {}
+
+    def stage(name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+        written[name] = _write_once(spark, f"{run}/{name}", build, partition_by)
+        return spark.read.parquet(written[name])
+
+    raw = stage("raw_releases", lambda: releases.ingest_releases(tables))
+    stage("rejected_files", lambda: releases.rejected_files(tables))
+    facts = stage("rtt_processed", lambda: transform.transform_releases(raw, tables.successions, register), "period_date")
+    stage("bad_period_rows", lambda: transform.bad_period_rows(raw))
+    provider_scores = stage("trust_risk_scores", lambda: scores.score_providers(facts))
+    series = stage("national_series", lambda: forecast.national_series(facts))
+    national = stage("national_forecast", lambda: forecast.forecast_national(series))
+    stage("forecast_waiting_list", lambda: national.where("series = 'waiting_list'"))
+    stage("forecast_rtt_rate", lambda: national.where("series = 'rtt_rate'"))
+    stage("forecast_errors", lambda: forecast.forecast_errors(series, national))
+    stage("provider_forecast", lambda: forecast.forecast_provider_series(forecast.provider_monthly_series(facts)))
     views = publish_report_views(spark, facts, provider_scores, cache_base=False)
-    written = {"raw_releases": raw, "rejected_files": rejected, "rtt_processed": facts,
-               "bad_period_rows": bad, "trust_risk_scores": provider_scores, "forecast_waiting_list": wl,
-               "forecast_rtt_rate": rate, "forecast_errors": errors, "provider_forecast": panel}
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"),
-                                                                F.lit(f"{run}/{name}").alias("path"), "n_rows")
-             for name, df in written.items()]
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
+             .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "n_rows")
+             for name, path in written.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
