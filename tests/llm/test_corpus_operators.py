@@ -228,3 +228,24 @@ def test_surrogates(spark, docs, nothing):
     same = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
     assert same == {i: t or "" for i, t in TEXTS}
     assert surrogates.replace_personal_data(nothing, "key").count() == 0
+
+
+def test_formats_of_phones_and_names(spark):
+    """Invented phone numbers and names: nothing of them stays, and what stands around them does."""
+    phones = ["555-123-4567", "555.123.4567", "(555) 123-4567", "+1 (555) 123-4567", "020 7946 0958", "(020) 7946 0958", "07700 900123",
+              "01 23 45 67 89", "01.23.45.67.89", "0123456789", "+33 1 23 45 67 89", "+33 (0)1 23 45 67 89", "0033 1 23 45 67 89",
+              "030/12345678", "+49 30 12345678", "912 34 56 78", "91 234 56 78", "612 345 678", "8 (495) 123-45-67"]
+    names = ["Mr O'Neill", "Mr J. Smith", "Mr J Smith", "Dr Smith", "Mr McDonald", "Frau Müller-Lüdenscheid", "Prof. Dr. Maria Curie",
+             "M. Dupont", "Monsieur d'Artagnan", "Herr von der Heide", "Dr Martin Luther King", "Señora García", "Господин Иванов"]
+    others = ["on 01.02.2024 12:30", "at 2024-01-02 03:04", "about 850 000 000 people", "id 0000012345", "pi 3.14159265", "at 5 P.M. Monday",
+              "Kann Herr", "2001 2002 2003", "1,234,567,890"]
+    texts = [f"see {x}, then 7" for x in phones + names + others]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    for phone, text in zip(phones, got):
+        assert re.sub(r"\d", "0", text[:-1]) == re.sub(r"\d", "0", f"see {phone}, then ") and phone not in text
+    for name, text in zip(names, got[len(phones):]):
+        left = set(re.findall(r"\w+", name)) & set(re.findall(r"\w+", text))
+        assert text.startswith("see ") and text.endswith(", then 7")
+        assert left <= {"Mr", "Dr", "Prof", "M", "Frau", "Herr", "Monsieur", "Señora", "Господин", "von", "der"}, text
+    assert got[len(phones + names):] == texts[len(phones + names):]

@@ -22,16 +22,43 @@ from waitwise.llm.documents import same_document, texts
 from waitwise.session import materialize
 
 WORD = r"\p{L}\p{N}"
-TITLES_MALE = ("Mr", "Herr", "Monsieur", "Señor", "Господин")
-TITLES_FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа")
+TITLES_MALE = ("Mr", "Mister", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Don", "Господин")
+TITLES_FEMALE = ("Mrs", "Ms", "Miss", "Madam", "Lady", "Frau", "Fräulein", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra",
+                 "Señorita", "Srta", "Doña", "Госпожа")
+TITLES_OTHER = ("Mx", "Dr", "Doctor", "Prof", "Professor", "Doktor", "Docteur", "Professeur", "Dra", "Doctora", "Profesor", "Profesora",
+                "Доктор", "Профессор")
+# One or more titles; the French "M." needs its dot and is no part of "P.M.".
+TITLES = rf"(?<![{WORD}])(?:(?:(?:{'|'.join(TITLES_MALE + TITLES_FEMALE + TITLES_OTHER)})\.?|(?<!\.)M\.)[ \u00a0])+"
+
+# A word of a name has two letters or more; a genitive "'s" does not belong to it.
+NAME_WORD = r"(?:[dl]['’])?\p{Lu}(?=[\p{L}\p{M}'’-])[\p{L}\p{M}]*+(?:['’-](?!s(?!\p{L}))[\p{L}\p{M}]++)*+(?<=[\p{L}\p{M}]{2})"
+BEFORE_NAME = (r"(?:\p{Lu}\.[ \u00a0-]?|\p{Lu} (?=\p{Lu}))*"
+               r"(?:(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|do|dos|du|la|las|le|los|ten|ter|bin|ibn|al|el)[ -])*")
+# German forms of address are written with a capital but end a name.
+NO_NAME = r"(?!(?:Sie|Ihnen|Ihr(?:e[mnrs]?)?)(?!\p{L}))"
+NAME = rf"{BEFORE_NAME}{NAME_WORD}(?: {BEFORE_NAME}{NO_NAME}{NAME_WORD}){{0,2}}"
+
+NO_DATE = r"(?!\d{1,2}[ ./-]\d{1,2}[ ./-](?:19|20)\d\d(?!\d))"
+PHONES = (
+    # North American, with or without the country code.
+    r"(?:(?:\+|00)?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    # With a country code; a trunk zero may follow in brackets.
+    r"(?:\+|00(?=[1-9]))\d{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:\(\d{1,4}\)|\d{1,4})(?:[ ./-]?\d{2,4}){2,4}",
+    # With a trunk zero: nine to twelve digits, in groups or (the first not followed by another zero) without.
+    NO_DATE + r"(?=\(?0(?:\)?[ ./-]?\d){8,11}(?!\d))(?:\(0\d{1,4}\) ?|0\d{1,4}[ ./-])\d{2,8}(?:[ .-]\d{2,4}){0,4}",
+    r"0[1-9]\d{8,9}",
+    # Russian with the trunk eight; Spanish without any prefix, unlike round numbers.
+    r"8[ -]?(?:\(\d{3}\)|\d{3})[ -]\d{3}[ -]\d{2}[ -]\d{2}",
+    r"[6-9]\d(?:\d(?:[ .-]\d{2}){3}|[ .-]\d{3}(?:[ .-]\d{2}){2}|\d[ -]\d{3}[ -](?!000)\d{3})",
+)
 
 # Kinds of entities and their patterns, in the order in which they are tried.
 PATTERNS = {
     "email": rf"(?<![{WORD}._%+-])[{WORD}._%+-]++@[{WORD}-]+(?:\.[{WORD}-]+)*\.\p{{L}}{{2,}}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": rf"(?=[+(\d])(?<![{WORD}+]|\d[.,-])(?:{'|'.join(PHONES)})(?!\d)",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"(?<![{WORD}])(?:{'|'.join(TITLES_MALE + TITLES_FEMALE)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": TITLES + NAME,
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -52,7 +79,7 @@ STRICT_DRAWS = 4
 def _kind(mention: Column) -> Column:
     digits = F.regexp_replace(mention, r"\D", "")
     return (F.when(mention.contains("@"), "email").when(mention.rlike(r"^\p{L}"), "name")
-            .when(mention.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(mention.rlike(r"^[+(]"), "phone")
+            .when(mention.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(mention.rlike(r"^([+(]|00)"), "phone")
             .when(F.length(digits) >= 13, "card").otherwise("phone"))
 
 
@@ -97,14 +124,16 @@ def _check_digit(digits: Column) -> Column:
 
 def _name(draw: Column, value: Column) -> Column:
     """Title, given name of the title's gender if the mention has one, and an invented surname."""
-    title, female = F.split(value, " ")[0], F.split(value, " ")[0].isin(*TITLES_FEMALE)
+    title = F.rtrim(F.regexp_extract(value, TITLES, 0))
+    female = title.rlike(rf"^(?:{'|'.join(TITLES_FEMALE)})(?!\p{{L}})")
+    full = F.regexp_replace(value, TITLES, "").contains(" ")
 
     def in_script(script: str) -> Column:
         given = lambda gender: F.element_at(F.array(*map(F.lit, GIVEN_NAMES[script, gender])), _number(draw, 0, 10) + 1)
         consonants, vowels = SYLLABLES[script]
         parts = [_letter(x, _number(draw, i, len(x))) for i, x in enumerate([consonants, vowels] * 3, start=1)]
         surname = F.initcap(F.concat(*parts, _letter(consonants, _number(draw, 7, len(consonants)))))
-        first = F.when(F.size(F.split(value, " ")) > 2, F.when(female, given("female")).otherwise(given("male")))
+        first = F.when(full, F.when(female, given("female")).otherwise(given("male")))
         return F.concat_ws(" ", title, first, surname)
     return F.when(value.rlike(r" \p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin"))
 
