@@ -249,3 +249,22 @@ def test_formats_of_phones_and_names(spark):
         assert text.startswith("see ") and text.endswith(", then 7")
         assert left <= {"Mr", "Dr", "Prof", "M", "Frau", "Herr", "Monsieur", "Señora", "Господин", "von", "der"}, text
     assert got[len(phones + names):] == texts[len(phones + names):]
+
+
+def test_mentions_of_one_person(spark):
+    """Invented people: all mentions of one get the same surname and given name, and different people different ones."""
+    texts = ["Mrs Anna Lee met Mr Bob Stone. Later Mrs Lee left; Lee's bag stayed. Anna Lee and A. Lee are one, LEE too. But Lee slept.",
+             "Dr Anna Lee and Leeds, Leela. Then Anna went. Mrs Bea Lee and Mrs Alma Lee came.",
+             "Lee and Anna without a title.", "Frau Dr. Müller-Lüdenscheid kam. Eva Müller-Lüdenscheid ging."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    given, surname = re.match(r"Mrs (\w+) (\w+) met", got[0]).groups()
+    bob = re.search(r"Mr \w+ \w+", got[0])[0]
+    assert got[0] == (f"Mrs {given} {surname} met {bob}. Later Mrs {surname} left; {surname}'s bag stayed. {given} {surname} and "
+                      f"{given[0]}. {surname} are one, {surname.upper()} too. But {surname} slept.")
+    others = re.search(r"Mrs (\w+) \w+ and Mrs (\w+) ", got[1]).groups()
+    assert got[1] == (f"Dr {given} {surname} and Leeds, Leela. Then {given} went. "
+                      f"Mrs {others[0]} {surname} and Mrs {others[1]} {surname} came.")
+    assert len({given, *others}) == 3 and not {given, surname, *others} & {"Anna", "Lee", "Bea", "Alma"} and "Stone" not in bob
+    assert got[2] == texts[2]
+    assert re.fullmatch(r"Frau Dr\. (\w+) kam\. (?!Eva)\w+ \1 ging\.", got[3])
