@@ -104,6 +104,18 @@ def test_token_files(spark, docs, nothing):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_token_grammar_leaves_no_frequent_pair():
+    """Ten copies of a random document: long rules stand for most of it."""
+    vocabulary, own = 49_000, np.random.default_rng(5).integers(0, 49_000, 20_000)
+    ids, ends = np.tile(own, 10).astype("<u4"), np.arange(1, 11) * len(own)
+    symbols, first, rules, lengths = token_files.compress(ids, ends, vocabulary)
+    assert np.array_equal(token_files.Grammar(vocabulary, rules, lengths).expand(symbols), ids)
+    inside = np.setdiff1d(np.arange(len(symbols) - 1), first[1:] - 1)
+    pairs = np.stack([symbols[inside], symbols[inside + 1]], axis=1)
+    assert not len(pairs) or np.unique(pairs, axis=0, return_counts=True)[1].max() < token_files.LEAST_PAIRS
+    assert lengths.max() > 1000
+
+
 @pytest.mark.parametrize("block", [5, 1 << 18])
 def test_benchmark_passages(spark, docs, nothing, block):
     items = [(1, PASSAGE), (2, "A, B: c"), (3, None), (4, "never there at all"), (None, "other start"), (1, PASSAGE)]

@@ -3,7 +3,7 @@
 Documents are dealt out by ranges of ``doc_id``, so the files hold them in
 ascending order. A *block* is one row of a file: some two million ids of whole
 documents, compressed by Re-Pair. The most frequent pairs of neighbouring
-symbols become new symbols, again and again; each rule keeps the number of ids
+symbols become new symbols until no pair is frequent; each rule keeps the number of ids
 it stands for. A document is found by its first symbol and read without the
 rest of its block.
 """
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 21
 LEAST_PAIRS = 8
-RULES_PER_ROUND = 1 << 13
+# A round replaces all pairs that are at least this share as frequent as the most frequent one.
+SHARE_OF_MOST = 0.25
 TABLE_BITS = 18
-TABLE = 1 << TABLE_BITS
-# Symbols (ids and rules) fit into 16 bits if the vocabulary leaves room.
+# Symbols (ids and rules) take 16 bits if there are no more than this.
 SYMBOLS = 1 << 16
 # Words kept in memory; when there are more, those not met again since the last time are forgotten.
 REMEMBERED = 400_000
@@ -95,31 +95,37 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> tuple[np.nda
     last = np.zeros(len(symbols), bool)
     last[ends[ends > 0] - 1] = True
     rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(vocabulary, np.int64)
-    limit = SYMBOLS if vocabulary < SYMBOLS - RULES_PER_ROUND else 2 * vocabulary
     n_symbols = vocabulary
-    while len(symbols) > 1 and n_symbols < limit:
+    least = len(symbols)
+    while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
-        free = ~last[:-1]
-        kinds, counts = np.unique(pairs[free], return_counts=True)
-        room = min(RULES_PER_ROUND, limit - n_symbols)
-        frequent = np.flatnonzero(counts >= LEAST_PAIRS)
-        if not len(frequent):
-            break
-        if len(frequent) > room:
-            frequent = np.sort(frequent[np.argpartition(-counts[frequent], room - 1)[:room]])
-        new = kinds[frequent]
-        # A table of hashed pairs finds each position's rule; pairs that share a place in it wait for another round.
-        table = np.full(TABLE, -1, np.int32)
+        # Pairs are first counted by a short hash, which never counts too few; only the frequent ones are then sorted.
+        place = np.where(last[:-1], 1 << TABLE_BITS, _place(pairs))
+        table = np.bincount(place, minlength=(1 << TABLE_BITS) + 1)
+        table[-1] = 0
+        least = max(min(least, int(table.max() * SHARE_OF_MOST)), LEAST_PAIRS)
+        at = np.flatnonzero((table >= least)[place])
+        pairs, place = pairs[at], place[at]
+        kinds, counts = np.unique(pairs, return_counts=True)
+        new = kinds[counts >= least]
+        if not len(new):
+            if least == LEAST_PAIRS:
+                break
+            least = int(least * SHARE_OF_MOST)
+            continue
+        # The table then finds each position's rule; pairs that share a place in it wait for another round.
+        table[:] = -1
         table[_place(new)] = np.arange(len(new))
         new = new[table[_place(new)] == np.arange(len(new))]
         table[_place(new)] = np.arange(len(new))
-        rule = table[_place(pairs)]
-        match = np.flatnonzero((new[rule] == pairs) & (rule >= 0) & free)
+        rule = table[place]
+        hit = (rule >= 0) & (new[rule] == pairs)
+        match, rule = at[hit], rule[hit]
         # In a row of overlapping matches every other one is replaced.
         run = np.flatnonzero(np.diff(match, prepend=-2) != 1)
         place = np.arange(len(match)) - np.repeat(run, np.diff(np.append(run, len(match))))
-        match = match[place % 2 == 0]
-        symbols[match] = n_symbols + rule[match]
+        match, rule = match[place % 2 == 0], rule[place % 2 == 0]
+        symbols[match] = n_symbols + rule
         last[match] = last[match + 1]
         stay = np.ones(len(symbols), bool)
         stay[match + 1] = False
