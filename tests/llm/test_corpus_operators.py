@@ -104,6 +104,16 @@ def test_token_files(spark, docs, nothing):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_token_files_by_document(spark, docs):
+    """Given documents are read as in the full read."""
+    folder = new_folder(spark, "token-files")
+    token_files.write_token_files(docs, folder, vocabulary("word_bpe_49k.json"), 2)
+    every = {r.doc_id: r for r in token_files.read_token_files(spark, folder).collect()}
+    for wanted in ([7], [2, 13, 99], [None, 9], []):
+        got = {r.doc_id: r for r in token_files.read_token_files(spark, folder, wanted).collect()}
+        assert got == {i: every[i] for i in wanted if i in every}
+
+
 def test_token_grammar_leaves_no_frequent_pair():
     """Ten copies of a random document: long rules stand for most of it."""
     vocabulary, own = 49_000, np.random.default_rng(5).integers(0, 49_000, 20_000)

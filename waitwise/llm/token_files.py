@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -212,33 +212,38 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
      .mapInArrow(_encode(tokenizer, end_id), BLOCKS).write.parquet(path))
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i] for name in batch.schema.names}
-            read = lambda name, kind: np.frombuffer(row[name].as_buffer(), kind).astype(np.int64)
-            lengths = read("rule_lengths", "<u4")
-            first_rule = row["first_rule"].as_py()
-            grammar = Grammar(first_rule, read("rules", "<u4").reshape(-1, 2), lengths)
-            symbols = read("symbols", "<u2" if first_rule + len(lengths) <= SYMBOLS else "<u4")
-            first, doc_ids = row["first_symbol"].as_py(), row["doc_ids"].as_py()
-            before = np.concatenate([[0], np.cumsum(grammar.lengths[symbols])])[first]
-            for at in range(0, len(doc_ids), 256):
-                own = range(at, min(at + 256, len(doc_ids)))
-                ids = [grammar.expand(symbols[first[k]:first[k + 1]]).astype("<u4").tobytes() for k in own]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row[c].as_py()] * len(ids), pa.int32()) for c in ("shard", "block")]
-                    + [pa.array([doc_ids[k] for k in own], pa.int64()), pa.array(before[at:at + len(ids)]),
-                       pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                       pa.array([zlib.crc32(x) for x in ids], pa.int64())],
-                    ["shard", "block", "doc_id", "in_block", "n_tokens", "ids", "ids_crc32"])
-
-
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of the files in ``path``.
+def _decode(wanted: frozenset | None = None):
+    """Decodes the documents with ``wanted`` ids, or all, of each block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                read = lambda name, kind: np.frombuffer(row[name].as_buffer(), kind).astype(np.int64)
+                lengths = read("rule_lengths", "<u4")
+                first_rule = row["first_rule"].as_py()
+                grammar = Grammar(first_rule, read("rules", "<u4").reshape(-1, 2), lengths)
+                symbols = read("symbols", "<u2" if first_rule + len(lengths) <= SYMBOLS else "<u4")
+                first, doc_ids = row["first_symbol"].as_py(), row["doc_ids"].as_py()
+                before = np.concatenate([[0], np.cumsum(grammar.lengths[symbols])])[first]
+                places = [k for k, doc_id in enumerate(doc_ids) if wanted is None or doc_id in wanted]
+                for at in range(0, len(places), 256):
+                    own = places[at:at + 256]
+                    ids = [grammar.expand(symbols[first[k]:first[k + 1]]).astype("<u4").tobytes() for k in own]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([row[c].as_py()] * len(ids), pa.int32()) for c in ("shard", "block")]
+                        + [pa.array([doc_ids[k] for k in own], pa.int64()), pa.array(before[own]),
+                           pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                           pa.array([zlib.crc32(x) for x in ids], pa.int64())],
+                        ["shard", "block", "doc_id", "in_block", "n_tokens", "ids", "ids_crc32"])
+    return run
+
+
+def read_token_files(spark: SparkSession, path: str, doc_ids: Iterable[int | None] | None = None) -> DataFrame:
+    """Every document of the files in ``path``, or only those with the given ``doc_ids``.
 
     Returns doc_id, start (ids of all documents before it), n_tokens, ids
-    (little-endian unsigned 32-bit integers) and ids_crc32.
+    (little-endian unsigned 32-bit integers) and ids_crc32. For given ids only
+    the blocks that hold them are decoded, and of these only their symbols.
     """
     blocks = spark.read.schema(BLOCKS).parquet(path)
     earlier = lambda order: order.rowsBetween(Window.unboundedPreceding, -1)
@@ -249,6 +254,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = (sizes.withColumn("block_start", F.coalesce(
         F.sum("n_ids").over(earlier(Window.partitionBy("shard").orderBy("block"))), F.lit(0)))
         .join(shards, "shard").select("shard", "block", (F.col("shard_start") + F.col("block_start")).alias("before")))
-    docs = blocks.mapInArrow(_decode, "shard int, block int, doc_id long, in_block long, n_tokens long, ids binary, ids_crc32 long")
+    wanted = None if doc_ids is None else frozenset(doc_ids)
+    if wanted is not None:
+        known = F.array(*[F.lit(i) for i in wanted if i is not None]).cast("array<long>")
+        holds = F.exists("doc_ids", lambda i: F.coalesce(F.array_contains(known, i), F.lit(None in wanted)))
+        places = blocks.where(holds).select("shard", "block").collect()
+        # The condition on the shard lets the scan pass over the other files.
+        blocks = blocks.where(F.col("shard").isin({p.shard for p in places})).where(
+            F.struct("shard", "block").isin([F.struct(F.lit(p.shard), F.lit(p.block)) for p in places]))
+    docs = blocks.mapInArrow(_decode(wanted), "shard int, block int, doc_id long, in_block long, n_tokens long, ids binary, ids_crc32 long")
     return docs.join(starts, ["shard", "block"]).select(
         "doc_id", (F.col("before") + F.col("in_block")).alias("start"), "n_tokens", "ids", "ids_crc32")
