@@ -36,10 +36,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the least id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One row of every group of near duplicates: that with the least id, whatever is repeated or null."""
+    # Written once, so that every branch sees the same row numbers.
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
+        F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = (groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+            .select("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from waitwise.llm import (byte_bpe, decontamination, line_quality, simhash, substring_dedup, surrogates, token_counts,
                           token_files, toxicity)
 from waitwise.llm.line_dedup import CuckooFilter, LineIndex
@@ -164,6 +165,16 @@ def test_near_duplicates(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group(spark):
+    """Repeated rows and rows without an id are near duplicates like any others."""
+    one, two, three = (" ".join(f"{w}{i}" for i in range(50)) for w in ("red", "blue", "green"))
+    rows = [(5, one), (5, one), (None, one), (9, one), (None, two), (None, two), (None, three), (7, LONG)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame(
+        [(5, one), (None, two), (None, three), (7, LONG)], docs.schema).collect()))
+
+
 def test_links_of_a_crowded_bucket(spark, monkeypatch):
     """Fingerprints one bit apart in a chain, and others far away, in tiles of a few members."""
     monkeypatch.setattr(simhash, "TILE_MEMBERS", 4)
