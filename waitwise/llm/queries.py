@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise.llm import byte_bpe, decontamination, line_quality, simhash, substring_dedup, surrogates, token_counts, token_files, toxicity
+from waitwise.llm import (byte_bpe, centroids, decontamination, line_quality, secret_scan, simhash, substring_dedup, surrogates,
+                          token_counts, token_files, toxicity)
 from waitwise.llm.documents import read_table
 from waitwise.llm.line_dedup import LineIndex
 from waitwise.llm.storage import new_folder
@@ -99,3 +100,20 @@ def personal_data_replaced(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     key = os.environ.get("SURROGATE_KEY", "waitwise")
     return surrogates.replace_personal_data(read_table(spark, base_dir, "documents"), key)
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every embedding, with a digest of the cluster's centroid."""
+    clusters = centroids.cluster_vectors(read_table(spark, base_dir, "embeddings"))
+    return clusters.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.concat_ws(
+        ",", F.transform("centroid", lambda x: x.cast("string"))), 256).alias("centroid_sha256"))
+
+
+def secrets_found(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document; the digest covers those of a known form."""
+    spans = F.col("spans")
+    count = lambda kind: F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
+    known = F.filter(spans, lambda x: x["kind"] != secret_scan.RANDOM)
+    return secret_scan.find_secrets(read_table(spark, base_dir, "documents")).select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(secret_scan.described(known), 256).alias("base_sha256"), secret_scan.described(spans).alias("spans"))
