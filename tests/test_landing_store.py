@@ -9,9 +9,10 @@ import pytest
 
 from waitwise.operators.calendar import forced_reload
 from waitwise.plans import jobs
+from waitwise.plans.pipeline import monthly_refresh
 from waitwise.plans.risk_movers import risk_movers
-from waitwise.sources.landing_folder import SUCCESSIONS_SCHEMA
-from waitwise.sources.tables import ReleaseTables
+from waitwise.sources.landing_folder import SUCCESSIONS_SCHEMA, write_landing_tables
+from waitwise.sources.tables import ReleaseTables, read_release_tables
 from waitwise.streaming.landings import (
     LISTING_SCHEMA,
     LandingLoader,
@@ -64,6 +65,53 @@ def test_batches_replace_reject_and_replay(spark, tables):
     assert rejected == {1: "superseded", 3: "superseded", 4: "superseded", 6: "bad header"}
 
 
+def _release(file_id, name, day, rows):
+    """A made-up landing and its lines; ``rows`` are (provider, total)."""
+    month = dt.date(int(name[4:8]), int(name[9:11]), 1).strftime("%B %Y")
+    lines = [HEADER] + [f"{month},{code},Trust {code},100,Surgery,Incomplete Pathways,{total},{total // 4},{total // 50}" for code, total in rows]
+    return (file_id, name, dt.datetime(2024, 1, day)), [(file_id, i, line) for i, line in enumerate(lines, 1)]
+
+
+def _write_tables(spark, releases, parsed_again, successor):
+    """Landing tables of ``releases``; lines of landings outside ``parsed_again`` are spoilt, so that reading them would show."""
+    lines = [(i, n, line if i in parsed_again else "spoilt") for _, body in releases for i, n, line in body]
+    register = [("R1", successor, dt.date(2024, 1, 1), "merger", dt.datetime(2024, 1, 1))]
+    base = tempfile.mkdtemp(prefix="waitwise-tables-") + "/tables"
+    write_landing_tables(ReleaseTables(
+        spark.createDataFrame([file for file, _ in releases], LISTING_SCHEMA),
+        spark.createDataFrame(lines, "file_id bigint, line_no int, line string"),
+        spark.createDataFrame(register, SUCCESSIONS_SCHEMA)), base)
+    return base
+
+
+def test_refresh_parses_only_new_landings_and_equals_a_full_load(spark):
+    months = [f"RTT_2023_{m:02d}_P{p}.csv" for m in (7, 8, 9, 10) for p in (1, 2)]
+    releases = [_release(i, name, i, [(f"R{name[13]}", 1000 + 70 * i), (f"N{name[13]}", 300 - 20 * i)]) for i, name in enumerate(months, 1)]
+    # A new month of the first publisher, and a revision that drops one of its providers.
+    later = [_release(11, "RTT_2023_11_P1.csv", 11, [("R1", 2000), ("N1", 5)]), _release(12, "RTT_2023_10_P1.csv", 12, [("R1", 900)])]
+    store = tempfile.mkdtemp(prefix="waitwise-refresh-")
+    monthly_refresh(spark, _write_tables(spark, releases, range(1, 9), "R7"), store)
+    states = spark.read.parquet(f"{store}/provider_states/*0/*")
+    assert {r.provider_code for r in states.collect()} == {"R1", "N1", "R2", "N2"}
+    refreshed = {r.table_name: r for r in monthly_refresh(spark, _write_tables(spark, releases + later, (11, 12), "R8"), store).collect()}
+
+    whole = _write_tables(spark, releases + later, range(1, 13), "R8")
+    landed = LandingStore(f"{store}/landings")
+    facts = loaded_facts(spark, landed, read_release_tables(spark, whole).successions, 1)
+    assert sorted(map(str, facts.collect())) == sorted(map(str, jobs.transform_releases(spark, whole).collect()))
+    assert {r.successor_org_code for r in facts.where("provider_code = 'R1'").collect()} == {"R8"}
+    scored = spark.read.parquet(refreshed["trust_risk_scores"].path)
+    assert sorted(map(str, scored.collect())) == sorted(map(str, jobs.score_providers(spark, whole).collect()))
+    live = national_totals(spark, landed).drop("last_landed_at")
+    assert sorted(map(str, live.collect())) == sorted(map(str, jobs.national_trend(spark, whole).select(*live.columns).collect()))
+    versions = spark.read.parquet(landed.totals).where("batch_id = 1")
+    assert {r.period_date.month for r in versions.collect()} == {10, 11}
+    # Nothing new: nothing is loaded.
+    folder = lambda r: r.path and r.path.split("/")[-1]
+    again = {r.table_name: folder(r) for r in monthly_refresh(spark, whole, store).collect()}
+    assert again == {name: folder(r) for name, r in refreshed.items()}
+
+
 def test_forced_reload_takes_the_latest_landing_of_its_months_only(tables):
     rows = {r.source_file: (r.file_id, r.reloaded, r.total_waiting) for r in forced_reload(tables).collect()}
     assert rows == {"RTT_2023_07_P1.csv": (2, True, "200"), "RTT_2022_07_P1.csv": (4, False, "10")}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,12 +14,12 @@ from waitwise.operators.ranks import with_percentile_score
 
 D = dt.date
 
-# Made-up release rows (four providers' months), as raw text.
+# Release rows made up for the test: two hospitals over two months, the second month of one suppressed.
 RAW = [
-    ("April 2023", "RJ1", "Trust A", "100", "General Surgery", "1000", "200", "10"),
-    ("May 2023", "RJ1", "Trust A", "100", "General Surgery", "1050", "180", "8"),
-    ("April 2023", "RNJ", "Trust B", "110", "Orthopaedics", "500", "150", "20"),
-    ("May 2023", "RNJ", "Trust B", "110", "Orthopaedics", "*", "*", "*"),
+    ("March 2022", "R0A", "Northgate", "301", "Gastroenterology", "640", "160", "16"),
+    ("April 2022", "R0A", "Northgate", "301", "Gastroenterology", "800", "120", "4"),
+    ("March 2022", "R0B", "Southgate", "320", "Cardiology", "250", "100", "30"),
+    ("April 2022", "R0B", "Southgate", "320", "Cardiology", "*", "*", "*"),
 ]
 RAW_SCHEMA = ("period string, provider_code string, provider_name string, specialty_code string, "
               "specialty_name string, total_waiting string, gt18_weeks string, gt52_weeks string")
@@ -37,16 +38,33 @@ def _typed(spark):
 def test_wait_metrics_and_growth(spark):
     rows = {(r.provider_code, r.period_date): r
             for r in scores.backlog_growth(_typed(spark)).collect()}
-    a1, a2 = rows[("RJ1", D(2023, 4, 1))], rows[("RJ1", D(2023, 5, 1))]
-    b1, b2 = rows[("RNJ", D(2023, 4, 1))], rows[("RNJ", D(2023, 5, 1))]
-    assert (a1.within_18_weeks, a1.pct_within_18wk, a1.pct_over_52wk, a1.backlog_mom_pct) == (800, 80.0, 1.0, None)
-    assert (a2.within_18_weeks, a2.pct_within_18wk, a2.pct_over_52wk) == (870, 82.86, 0.76)
-    assert a2.backlog_mom_pct == pytest.approx(5.0)
-    assert (b1.pct_within_18wk, b1.pct_over_52wk) == (70.0, 4.0)
+    a1, a2 = rows[("R0A", D(2022, 3, 1))], rows[("R0A", D(2022, 4, 1))]
+    b1, b2 = rows[("R0B", D(2022, 3, 1))], rows[("R0B", D(2022, 4, 1))]
+    assert (a1.within_18_weeks, a1.pct_within_18wk, a1.pct_over_52wk, a1.backlog_mom_pct) == (480, 75.0, 2.5, None)
+    assert (a2.within_18_weeks, a2.pct_within_18wk, a2.pct_over_52wk, a2.backlog_mom_pct) == (680, 85.0, 0.5, 25.0)
+    assert (b1.pct_within_18wk, b1.pct_over_52wk) == (60.0, 12.0)
     assert (b2.total_waiting, b2.pct_within_18wk, b2.pct_over_52wk, b2.backlog_mom_pct) == (0, None, None, -100.0)
     assert not any(r.meets_92_standard for r in rows.values())
 
 
+def test_growth_of_long_series_equals_that_of_short_ones(spark):
+    draw = random.Random(2)
+    series = [("R1", "100")] * 200 + [(None, "100")] * 80 + [("R1", None)] * 60 + [("R2", str(i)) for i in range(60)] * 2
+    rows = [(*s, D(2023, draw.randint(1, 12), 1), draw.choice(["a", "b", None]), f"f{draw.randint(1, 3)}", i, draw.randint(0, 9), "kept")
+            for i, s in enumerate(series)]
+    facts = spark.createDataFrame(rows, "provider_code string, specialty_code string, period_date date, rtt_part string, "
+                                  "source_file string, line_no int, total_waiting long, _note string")
+    want, previous = [], {}
+    for row in sorted(rows, key=lambda r: (r[2], r[3] is not None, r[3] or "", r[4], r[5])):
+        before = previous.get(row[:2])
+        want.append((row[5], (row[6] / before - 1) * 100 if before else None))
+        previous[row[:2]] = row[6]
+    for limit in (50, 1000):
+        grown = scores.backlog_growth(facts, series_rows=limit)
+        assert grown.columns == [*facts.columns, "backlog_mom_pct"]
+        assert sorted((r.line_no, r.backlog_mom_pct) for r in grown.collect()) == sorted(want)
+
+
 def _scores(df):
     snap = scores.latest_snapshot(scores.backlog_growth(df))
     return {r.provider_code: r for r in scores.with_risk_scores(snap).collect()}
@@ -54,18 +72,18 @@ def _scores(df):
 
 def test_risk_scores_unfiltered(spark):
     s = _scores(_typed(spark))
-    assert s["RJ1"].score_rtt == pytest.approx(3.9739, abs=1e-4)
-    assert (s["RJ1"].score_backlog, s["RJ1"].score_52wk, s["RJ1"].score_growth) == (30.0, 20.0, 10.0)
-    assert (s["RJ1"].composite_risk_score, s["RJ1"].risk_band) == (63.97, "MEDIUM")
-    assert s["RNJ"].score_rtt == pytest.approx(9.5652, abs=1e-4)
-    assert (s["RNJ"].score_backlog, s["RNJ"].score_52wk, s["RNJ"].score_growth) == (15.0, 10.0, 5.0)
-    assert (s["RNJ"].composite_risk_score, s["RNJ"].risk_band) == (39.57, "LOW")
+    a, b = s["R0A"], s["R0B"]
+    assert (a.score_rtt, b.score_rtt) == (pytest.approx(7 / 92 * 40), pytest.approx(32 / 92 * 40))
+    assert (a.score_backlog, a.score_52wk, a.score_growth) == (30.0, 20.0, 10.0)
+    assert (b.score_backlog, b.score_52wk, b.score_growth) == (15.0, 10.0, 5.0)
+    assert (a.composite_risk_score, a.risk_band) == (63.04, "MEDIUM")
+    assert (b.composite_risk_score, b.risk_band) == (43.91, "MEDIUM")
 
 
 def test_risk_scores_after_row_filters(spark):
     s = _scores(transform.keep_provider_rows(_typed(spark)))
-    assert (s["RJ1"].score_52wk, s["RJ1"].composite_risk_score, s["RJ1"].risk_band) == (10.0, 53.97, "MEDIUM")
-    assert (s["RNJ"].score_52wk, s["RNJ"].score_growth, s["RNJ"].composite_risk_score, s["RNJ"].risk_band) == (
+    assert (s["R0A"].score_52wk, s["R0A"].composite_risk_score, s["R0A"].risk_band) == (10.0, 53.04, "MEDIUM")
+    assert (s["R0B"].score_52wk, s["R0B"].score_growth, s["R0B"].composite_risk_score, s["R0B"].risk_band) == (
         20.0, None, None, None)
 
 

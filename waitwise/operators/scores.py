@@ -7,7 +7,7 @@ the target at the provider's recent rate of improvement.
 
 Windows here are partitioned by provider (and treatment function) and ordered
 by month, so each window group is one provider's time series, never a whole
-table. Per-provider "last value" picks use ``max_by`` aggregates, which
+table; a series with very many rows is cut into slices. Per-provider "last value" picks use ``max_by`` aggregates, which
 combine map-side before any shuffle.
 """
 
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitwise.functions.exact import round_ratio_half_even, share_pct
-from waitwise.operators.ranks import with_percentile_score
+from waitwise.operators.ranks import with_percentile_scores
 from waitwise.session import materialize
+from waitwise.sources.tables import broadcast_if_bounded
 
 TARGET_PCT = 92.0
 BAND_EDGES = (40.0, 70.0)
@@ -29,19 +30,57 @@ DEADLINE_MONTHS = 14
 FLAT_RATE = 1e-9
 
 
-def backlog_growth(facts: DataFrame) -> DataFrame:
+SERIES = ("provider_code", "specialty_code")
+SEQUENCE = ("period_date", "rtt_part", "source_file", "line_no")
+# Rows of one series that a single task sorts.
+SERIES_ROWS = 1_000_000
+
+
+def _growth(previous: Column) -> Column:
+    return F.when(previous != 0, (F.col("total_waiting") / previous - F.lit(1.0)) * F.lit(100.0))
+
+
+def _growth_in_slices(facts: DataFrame) -> DataFrame:
+    """Backlog growth of long series: sorted rows are cut into slices, and each takes over the last row of the slice before."""
+    n_slices = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    sliced = materialize(facts.repartitionByRange(max(n_slices, 2), *SERIES, *SEQUENCE).withColumn("_slice", F.spark_partition_id()))
+    last = sliced.groupBy("_slice").agg(F.max(F.struct(*SERIES, *SEQUENCE, "total_waiting")).alias("_last"))
+    # One row per slice.
+    carried = last.select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_carried"))
+    within = Window.partitionBy("_slice", *SERIES).orderBy(*SEQUENCE)
+    rows = (sliced.withColumn("_first", F.row_number().over(within) == 1).withColumn("_previous", F.lag("total_waiting").over(within))
+            .join(F.broadcast(carried), "_slice"))
+    goes_on = F.col("_carried").isNotNull()
+    for key in SERIES:
+        goes_on = goes_on & F.col(key).eqNullSafe(F.col(f"_carried.{key}"))
+    previous = F.when(F.col("_first"), F.when(goes_on, F.col("_carried.total_waiting"))).otherwise(F.col("_previous"))
+    return rows.select(*facts.columns, _growth(previous).alias("backlog_mom_pct"))
+
+
+def backlog_growth(facts: DataFrame, series_rows: int = SERIES_ROWS) -> DataFrame:
     """Month-on-month growth of each provider and treatment function's list.
 
     Rows of all RTT parts share one sequence per (provider_code,
     specialty_code), ordered by period_date, rtt_part, source_file, line_no.
     ``backlog_mom_pct = (total / previous total - 1) * 100``, unrounded; null
     on the first row (or a zero previous total).
+
+    Reads ``facts`` several times. Series of more than ``series_rows`` rows are
+    spread over several tasks.
     """
-    seq = Window.partitionBy("provider_code", "specialty_code").orderBy(
-        "period_date", "rtt_part", "source_file", "line_no")
-    prev = F.lag("total_waiting").over(seq)
-    growth = F.when(prev != 0, (F.col("total_waiting") / prev - F.lit(1.0)) * F.lit(100.0))
-    return facts.withColumn("backlog_mom_pct", growth)
+    def growth_in_series(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("backlog_mom_pct", _growth(
+            F.lag("total_waiting").over(Window.partitionBy(*SERIES).orderBy(*SEQUENCE))))
+
+    long = facts.groupBy(*SERIES).count().where(F.col("count") > series_rows).select(*[F.col(key).alias(f"_{key}") for key in SERIES])
+    n_long = long.count()
+    if not n_long:
+        return growth_in_series(facts)
+    long = broadcast_if_bounded(long, n_long)
+    same = F.lit(True)
+    for key in SERIES:
+        same = same & facts[key].eqNullSafe(long[f"_{key}"])
+    return growth_in_series(facts.join(long, same, "left_anti")).unionByName(_growth_in_slices(facts.join(long, same, "left_semi")))
 
 
 def _last_non_null(col: str, order: Column) -> Column:
@@ -88,9 +127,8 @@ def with_risk_scores(snap: DataFrame, target_pct: float = TARGET_PCT) -> DataFra
           # greatest() skips nulls; a missing growth value must stay missing.
           .withColumn("_growth_floor", F.when(F.col("backlog_mom_pct").isNotNull(),
                                               F.greatest(F.col("backlog_mom_pct"), F.lit(0.0)))))
-    df = with_percentile_score(df, "total_waiting", w_size, "score_backlog")
-    df = with_percentile_score(df, "gt52_weeks", w_long, "score_52wk")
-    df = with_percentile_score(df, "_growth_floor", w_growth, "score_growth")
+    df = with_percentile_scores(df, {"score_backlog": ("total_waiting", w_size), "score_52wk": ("gt52_weeks", w_long),
+                                     "score_growth": ("_growth_floor", w_growth)})
 
     # Exact composite in hundredths. score_rtt * 100 = min(max(T - P, 0) * w / T, 100 w)
     # with P the share in hundredths and T the target in hundredths.
@@ -215,9 +253,20 @@ def recovery_trajectory(facts: DataFrame, target_pct: float = TARGET_PCT,
                  F.coalesce(F.col("months_to_92pct") <= F.lit(deadline_months), F.lit(False)))
 
 
+def provider_states(facts: DataFrame, target_pct: float = TARGET_PCT) -> DataFrame:
+    """What scoring needs to know of each provider: its latest snapshot and its way to the target.
+
+    A provider's row depends on its own facts only.
+    """
+    traj = recovery_trajectory(facts, target_pct).select("provider_code", "months_to_92pct", "on_track_by_mar_2025")
+    return latest_snapshot(backlog_growth(facts)).join(traj, "provider_code", "left")
+
+
+def score_states(states: DataFrame, target_pct: float = TARGET_PCT) -> DataFrame:
+    """The provider scores table from ``provider_states`` rows, which are read several times."""
+    return with_risk_scores(states, target_pct).select(*RISK_COLUMNS, "months_to_92pct", "on_track_by_mar_2025")
+
+
 def score_providers(facts: DataFrame, target_pct: float = TARGET_PCT) -> DataFrame:
     """One risk and recovery row per provider (the provider scores table)."""
-    risk = risk_scores(facts, target_pct)
-    traj = recovery_trajectory(facts, target_pct).select("provider_code", "months_to_92pct",
-                                                         "on_track_by_mar_2025")
-    return risk.join(traj, "provider_code", "left")
+    return score_states(materialize(provider_states(facts, target_pct)), target_pct)

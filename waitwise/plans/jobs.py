@@ -87,17 +87,17 @@ def suppression_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- provider features -------------------------------------------------------
 
 def backlog_growth(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scores.backlog_growth(Pipeline(spark, base_dir).facts()).select(
+    return scores.backlog_growth(Pipeline(spark, base_dir).shared_facts(*scores.SCORING_COLUMNS)).select(
         "source_file", "line_no", "provider_code", "specialty_code", "rtt_part", "period_date",
         "total_waiting", "backlog_mom_pct")
 
 
 def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scores.latest_snapshot(scores.backlog_growth(Pipeline(spark, base_dir).facts()))
+    return scores.latest_snapshot(scores.backlog_growth(Pipeline(spark, base_dir).shared_facts(*scores.SCORING_COLUMNS)))
 
 
 def risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scores.risk_scores(Pipeline(spark, base_dir).facts())
+    return scores.risk_scores(Pipeline(spark, base_dir).shared_facts(*scores.SCORING_COLUMNS))
 
 
 def improvement_rate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """The scheduled monthly refresh and the published report views.
 
-``monthly_refresh`` runs the whole chain as stages that each write a table
-under a run folder named for its input (the count and latest landing time of
-the landing listing). A stage whose table is complete (``_SUCCESS``) is not
-recomputed, so a refresh that failed part-way resumes at the failed stage,
-and later stages read the written tables, not the lineage of earlier ones.
+``monthly_refresh`` first adds the landings that are new to a landing store,
+which parses and cleans their lines only. Providers with changed releases get a
+new state; the others keep the one of the refresh before. Scores, forecasts and
+reports then come from the stored tables.
+
+These later stages each write a table under a run folder named for its input:
+the last batch in the store and the succession register. A stage whose table is
+complete (``_SUCCESS``) is not recomputed, so a refresh that failed part-way
+resumes at the failed stage.
 """
 
 from __future__ import annotations
@@ -16,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwise.operators import forecast, reports, scores, transform
-from waitwise.sources import releases
+from waitwise.session import materialize
 from waitwise.sources.tables import read_release_tables, row_count
+from waitwise.streaming import landings
+from waitwise.streaming.landings import LandingStore
 
 REPORT_VIEWS = ("v_national_rtt_trend", "v_trust_rtt_latest", "v_specialty_rtt", "v_high_risk_trusts",
                 "v_recovery_progress")
@@ -50,50 +56,71 @@ def publish_report_views(spark: SparkSession, facts: DataFrame, provider_scores:
     return out
 
 
-def _complete_table(spark: SparkSession, path: str) -> str | None:
-    """The folder of a finished attempt under ``path``, if there is one."""
+def _complete_tables(spark: SparkSession, path: str) -> list[str]:
+    """The folders of finished attempts that match ``path``, in order."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return found[0].getPath().getParent().toString() if found else None
+    return [f.getPath().getParent().toString() for f in found or []]
 
 
-def _write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> str:
+def _write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> str:
     """The folder of the finished table under ``path``; if there is none, ``build()`` is written there first.
 
     Each attempt has a folder of its own, so one that failed is left as it is.
     """
-    table = _complete_table(spark, path)
-    if not table:
-        table = f"{path}/{uuid.uuid4().hex}"
-        writer = build().write
-        (writer.partitionBy(partition_by) if partition_by else writer).parquet(table)
+    complete = _complete_tables(spark, path)
+    if complete:
+        return complete[0]
+    table = f"{path}/{uuid.uuid4().hex}"
+    build().write.parquet(table)
     return table
 
 
+def _refreshed_states(spark: SparkSession, store: LandingStore, folder: str, batch: int) -> DataFrame:
+    """The state of every provider after ``batch``, computed anew only where its releases changed.
+
+    ``folder`` holds one table of states for each batch that a refresh ended with.
+    """
+    def build() -> DataFrame:
+        earlier = [(int(path.split("/")[-2]), path) for path in _complete_tables(spark, f"{folder}/*")]
+        earlier = max([e for e in earlier if e[0] < batch], default=None)
+        facts = landings.loaded_facts(spark, store).select(*scores.SCORING_COLUMNS)
+        if not earlier:
+            return scores.provider_states(materialize(facts))
+        changed = materialize(landings.providers_changed_since(spark, store, earlier[0]))
+        states = scores.provider_states(materialize(facts.join(changed, "provider_code", "left_semi")))
+        return states.unionByName(spark.read.parquet(earlier[1]).join(changed, "provider_code", "left_anti"))
+
+    return spark.read.parquet(_write_once(spark, f"{folder}/{batch:012d}", build))
+
+
 def monthly_refresh(spark: SparkSession, base_dir: str, store_dir: str) -> DataFrame:
-    """Ingest, transform, score, forecast and publish views; resumable per stage.
+    """Load new landings, score, forecast and publish views; resumable per stage.
 
-    Returns one row per written table with its path and row count.
+    ``store_dir`` keeps what earlier refreshes loaded. Returns one row per
+    written table with its path and row count.
     """
-    tables = read_release_tables(spark, base_dir)
-    stamp = tables.files.agg(F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("t")).first()
-    run = f"{store_dir.rstrip('/')}/run-{stamp.n}-{stamp.t.strftime('%Y%m%dT%H%M%S%f') if stamp.t else 'none'}"
+    tables, root = read_release_tables(spark, base_dir), store_dir.rstrip("/")
+    store = LandingStore(f"{root}/landings")
+    batch = landings.load_new_landings(spark, tables, store)
     register = row_count(tables.successions)
     # A changed register changes the merger flags, so it begins a new run as a new landing does.
     entries = tables.successions.agg(F.sum(F.xxhash64(*tables.successions.columns).cast("decimal(38,0)"))).first()[0] or 0
-    run = f"{run}-{register}-{int(entries) % (1 << 64):016x}"
+    run = f"{root}/run-{batch}-{register}-{int(entries) % (1 << 64):016x}"
 
-    written = {}
+    raw = landings.loaded_raw_rows(spark, store)
+    facts = landings.loaded_facts(spark, store, tables.successions, register)
+    written = {"raw_releases": (store.raw, raw), "rtt_processed": (store.facts, facts)}
 
-    def stage(name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
-        written[name] = _write_once(spark, f"{run}/{name}", build, partition_by)
-        return spark.read.parquet(written[name])
+    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        path = _write_once(spark, f"{run}/{name}", build)
+        written[name] = path, spark.read.parquet(path)
+        return written[name][1]
 
-    raw = stage("raw_releases", lambda: releases.ingest_releases(tables))
-    stage("rejected_files", lambda: releases.rejected_files(tables))
-    facts = stage("rtt_processed", lambda: transform.transform_releases(raw, tables.successions, register), "period_date")
+    stage("rejected_files", lambda: landings.rejected_landings(spark, store))
     stage("bad_period_rows", lambda: transform.bad_period_rows(raw))
-    provider_scores = stage("trust_risk_scores", lambda: scores.score_providers(facts))
+    provider_scores = stage("trust_risk_scores", lambda: scores.score_states(
+        _refreshed_states(spark, store, f"{root}/provider_states", batch)))
     series = stage("national_series", lambda: forecast.national_series(facts))
     national = stage("national_forecast", lambda: forecast.forecast_national(series))
     stage("forecast_waiting_list", lambda: national.where("series = 'waiting_list'"))
@@ -101,9 +128,8 @@ def monthly_refresh(spark: SparkSession, base_dir: str, store_dir: str) -> DataF
     stage("forecast_errors", lambda: forecast.forecast_errors(series, national))
     stage("provider_forecast", lambda: forecast.forecast_provider_series(forecast.provider_monthly_series(facts)))
     views = publish_report_views(spark, facts, provider_scores, cache_base=False)
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
-             .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "n_rows")
-             for name, path in written.items()]
+    parts = [table.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "n_rows")
+             for name, (path, table) in written.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

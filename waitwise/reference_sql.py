@@ -17,9 +17,11 @@ _PACKAGE = "waitwise"
 _MACROS = ("functions", "exact_macros.sql")
 _FRAGMENTS = (("sources", "release_rows.sql"), ("operators", "fact_rows.sql"),
               ("operators", "provider_scores.sql"))
-# Extra shared CTEs some statements read: scoring of whole providers (over facts or
-# merger-adjusted rows) or of treatment functions.
+# Extra shared CTEs some statements read: providers in the newest month, and scoring of
+# whole providers (over facts or merger-adjusted rows) or of treatment functions.
 _EXTRA = {
+    "provider_latest": (("operators", "provider_month.sql"),),
+    "high_risk_providers": (("operators", "provider_month.sql"),),
     "provider_risk_rollup": (("operators", "score_input_facts.sql"), ("operators", "rollup_scores.sql")),
     "adjusted_risk_scores": (("operators", "score_input_adjusted.sql"), ("operators", "rollup_scores.sql")),
     "specialty_risk_scores": (("operators", "score_input_specialties.sql"), ("operators", "rollup_scores.sql")),
