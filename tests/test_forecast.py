@@ -60,17 +60,58 @@ def test_national_forecast_laws(spark):
     assert mape < 5.0
 
 
-def test_native_and_numpy_predictions_agree(spark):
+def _formula(coef, ds):
+    """Forecast and half-width of the bounds, from coefficients, as the model states them."""
+    t = (ds - np.datetime64(coef["first_ds"])).astype(int) / coef["span_days"]
+    trend = coef["m"] + coef["k"] * t + sum(d * np.maximum(t - c, 0) for c, d in zip(coef["cp_t"], coef["delta"]))
+    season = 1 + forecast_model.seasonal_matrix(ds) @ np.array(coef["beta"])
+    size = np.mean(np.abs(coef["delta"])) if coef["delta"] else 0.0
+    sd = np.sqrt(coef["sigma"] ** 2 + season ** 2 * 2 * len(coef["delta"]) * size ** 2 * np.maximum(t - 1, 0) ** 3 / 3)
+    return trend * season * coef["y_scale"], 1.959963984540054 * sd * coef["y_scale"]
+
+
+def test_predictions_follow_the_formula(spark):
     series = _series(spark, "waiting_list", _bent_trend())
     coefs = forecast.forecast_fit(series, ["series"])
-    frame = forecast.future_frame(series, ["series"])
-    native = {r.ds: r for r in forecast.forecast_predict(frame, coefs, ["series"]).collect()}
-    coef = coefs.first().asDict()
-    ds = np.array(sorted(native), dtype="datetime64[D]")
-    local = forecast_model.predict_arrays(coef, ds)
-    for i, d in enumerate(sorted(native)):
-        assert native[d].yhat == pytest.approx(local["yhat"][i], rel=1e-9)
-        assert native[d].yhat_upper == pytest.approx(local["yhat_upper"][i], rel=1e-9)
+    rows = sorted(forecast.forecast_predict(forecast.future_frame(series, ["series"]), coefs, ["series"]).collect(), key=lambda r: r.ds)
+    yhat, width = _formula(coefs.first().asDict(), np.array([r.ds for r in rows], dtype="datetime64[D]"))
+    assert [r.yhat for r in rows] == pytest.approx(list(yhat), rel=1e-9)
+    assert [r.yhat_upper for r in rows] == pytest.approx(list(yhat + width), rel=1e-9)
+
+
+def _stack(lengths):
+    """Scaled invented series of each length, as the solver takes them."""
+    draw = np.random.default_rng(4)
+    for n in lengths:
+        ds = np.datetime64("2019-01") + np.arange(n)
+        ds = ds.astype("datetime64[D]")
+        y = draw.uniform(0.2, 1, n) if n < 4 else 0.6 + 0.3 * np.sin(np.arange(n) / 3) + draw.normal(0, 0.02, n)
+        t = (ds - ds[0]).astype(int) / (ds[-1] - ds[0]).astype(int)
+        cp = np.array([0.4, 0.7]) if n > 10 else np.zeros(0)
+        yield [a[None] for a in (t, y / y.max(), forecast_model.seasonal_matrix(ds), cp)]
+
+
+def test_more_steps_change_no_forecast_and_series_do_not_depend_on_each_other():
+    for t, y, X, cp in _stack([2, 2, 2, 3, 5, 14, 40, 76]):
+        z, _, converged = forecast_model.fit_many(t, y, X, cp, 0.05)
+        further = forecast_model.fit_many(t, y, X, cp, 0.05, tolerance=1e-13)[0]
+        ahead = forecast_model.seasonal_matrix(np.array(["2030-01-01", "2030-06-01"], "datetime64[D]"))
+        p = 2 + cp.shape[1]
+        at = lambda c: (c[0, 0] + 1.1 * c[0, 1] + np.maximum(1.1 - cp[0], 0) @ c[0, 2:p]) * (1 + ahead @ c[0, p:])
+        assert converged.all() and at(z) == pytest.approx(at(further), rel=1e-3)
+        other = np.concatenate([y[:, ::-1], y])
+        together = forecast_model.fit_many(*[np.repeat(a, 2, axis=0) if a is not y else other for a in (t, y, X, cp)], 0.05)[0]
+        assert (together[1] == z[0]).all()
+
+
+def test_series_that_span_batches(monkeypatch):
+    monkeypatch.setattr(forecast_model, "BATCH_ROWS", 7)
+    months = pd.date_range("2020-01-01", periods=9, freq="MS").date
+    rows = pd.DataFrame([(key, d, 5.0 + i) for key in (None, "a", "b", "c") for i, d in enumerate(months[:3 if key == "b" else 9])],
+                        columns=["key", "ds", "y"])
+    fits = pd.concat(forecast_model.fit_batches((rows.iloc[i:i + 4] for i in range(0, len(rows), 4)), ["key"], [], 0.05))
+    assert fits[["key", "n_obs", "status"]].values.tolist() == [[None, 9, "ok"], ["a", 9, "ok"], ["b", 3, "ok"], ["c", 9, "ok"]]
+    assert fits["m"].iloc[0] == fits["m"].iloc[1] == fits["m"].iloc[3]
 
 
 def test_degenerate_panel_series(spark):

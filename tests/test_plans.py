@@ -18,12 +18,12 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", NATIVE_JOBS)
 def test_no_python_in_native_jobs(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
-    assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+    assert "EvalPython" not in plan and "MapInPandas" not in plan
 
 
 def test_python_only_in_the_model_fit(spark, data_root):
     plan = _plan(jobs.forecast_provider_series(spark, f"{data_root}/sf0.001"))
-    assert "FlatMapGroupsInPandas" in plan and "EvalPython" not in plan
+    assert "MapInPandas" in plan and "EvalPython" not in plan
 
 
 def test_line_scans_push_filters_and_prune_columns(spark, data_root):

@@ -1,10 +1,9 @@
 """Forecasting many monthly series at once.
 
-Series are long tables ``(*keys, ds, y)``. Fitting runs one series per
-``applyInPandas`` group (a series is at most one row per month, so every
-group is small whatever the table size); the fitted coefficients come back
-as one row per series and predictions are plain Spark expressions over those
-coefficients, so scoring future dates never leaves the JVM.
+Series are long tables ``(*keys, ds, y)``. Each task sorts its series and solves
+many of them at once; the fitted coefficients come back as one row per series
+and predictions are plain Spark expressions over those coefficients, so scoring
+future dates never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -164,14 +163,13 @@ def forecast_fit(series: DataFrame, keys: list[str], changepoints=CHANGEPOINTS,
     key_types = dict(series.select(*keys).dtypes)
     cps = list(changepoints)
 
-    def fit_group(pdf):
-        return forecast_model.fit_frame(pdf, keys, cps, prior_scale, auto_changepoints)
+    def fit(batches):
+        return forecast_model.fit_batches(batches, keys, cps, prior_scale, auto_changepoints)
 
     # Fitting is compute-bound: spread the series over a fixed number of tasks
-    # (an explicit count is never coalesced by adaptive execution) and let the
-    # grouping reuse that partitioning.
-    return (series.select(*keys, "ds", "y").repartition(_fit_tasks(series), *keys).groupBy(*keys)
-            .applyInPandas(fit_group, _coef_schema(keys, key_types)))
+    # (an explicit count is never coalesced by adaptive execution).
+    return (series.select(*keys, "ds", "y").repartition(_fit_tasks(series), *keys).sortWithinPartitions(*keys, "ds")
+            .mapInPandas(fit, _coef_schema(keys, key_types)))
 
 
 def _sum_array(arr: Column) -> Column:
@@ -289,26 +287,26 @@ def forecast_backtest(series: DataFrame, holdout: int = HORIZON, changepoints=CH
     return g.join(n_train, "series").select("series", "config", "n_train", "n_test", "mape", "rmse", "mae")
 
 
+def _predicted(series: DataFrame, keys: list[str], changepoints, prior_scale: float, horizon: int) -> DataFrame:
+    """Every series' history months with ``y`` and ``horizon`` future ones, forecast from its own fit."""
+    ahead = future_frame(series, keys, horizon).where(~F.col("is_history"))
+    frame = series.select(*keys, "ds", F.lit(True).alias("is_history"), "y").unionByName(
+        ahead.select(*keys, "ds", "is_history", F.lit(None).cast("double").alias("y")))
+    return forecast_predict(frame, forecast_fit(series, keys, changepoints, prior_scale), keys)
+
+
 def forecast_provider_series(panel: DataFrame, changepoints=CHANGEPOINTS, prior_scale: float = PRIOR_SCALE,
                              horizon: int = HORIZON, keys: list[str] = PANEL_KEYS) -> DataFrame:
-    """Forecast every series of a panel ``horizon`` months ahead in one pass.
+    """Forecast every series of a panel ``horizon`` months ahead.
 
-    Each series is fitted and scored inside its own ``applyInPandas`` group,
-    so the panel is shuffled once and read once; nothing is joined back.
     Rows: history months (with ``y``) and the future month starts, with
-    forecasts, bounds and status (``too_short`` for one-month series).
+    forecasts, bounds and status. A series of one month cannot be fitted: it has
+    status ``too_short``, null forecasts and no future rows.
     """
     keys = list(keys)
-    key_types = dict(panel.select(*keys).dtypes)
-    cps = list(changepoints)
-    schema = ", ".join([f"{k} {key_types[k]}" for k in keys]
-                       + [f"{c} {t}" for c, t in forecast_model.PANEL_FORECAST_COLUMNS])
-
-    def fit_group(pdf):
-        return forecast_model.fit_predict_frame(pdf, keys, cps, prior_scale, horizon)
-
-    return (panel.select(*keys, "ds", "y").repartition(_fit_tasks(panel), *keys).groupBy(*keys)
-            .applyInPandas(fit_group, schema))
+    pred = _predicted(materialize(panel.select(*keys, "ds", "y")), keys, changepoints, prior_scale, horizon)
+    return pred.where(F.col("is_history") | (F.col("status") == "ok")).select(
+        *keys, "ds", "is_history", "y", "yhat", "yhat_lower", "yhat_upper", "status")
 
 
 def forecast_components(series: DataFrame, keys: list[str] = SERIES_KEYS, changepoints=CHANGEPOINTS,
@@ -318,11 +316,7 @@ def forecast_components(series: DataFrame, keys: list[str] = SERIES_KEYS, change
     Rows: history months (with ``y``) and ``horizon`` future months. Series
     of a single month cannot be fitted and give no rows.
     """
-    ahead = future_frame(series, keys, horizon).where(~F.col("is_history"))
-    frame = series.select(*keys, "ds", F.lit(True).alias("is_history"), "y").unionByName(
-        ahead.select(*keys, "ds", "is_history", F.lit(None).cast("double").alias("y")))
-    pred = forecast_predict(frame, forecast_fit(series, keys, changepoints, prior_scale), keys)
-    return pred.where(F.col("status") == "ok").select(
+    return _predicted(series, keys, changepoints, prior_scale, horizon).where(F.col("status") == "ok").select(
         *keys, "ds", "is_history", "y", "trend", "yearly", "winter_pressure",
         (F.col("yearly") + F.col("winter_pressure")).alias("multiplicative_terms"), "yhat")
 

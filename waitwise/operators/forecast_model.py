@@ -8,17 +8,24 @@ Model (in scaled units, ``y / max|y|`` and ``t`` in [0, 1] over the history)::
 ``X`` holds yearly Fourier terms (order 10) and winter-only terms (order 3,
 zero outside October to March), both on a 365.25-day period. Priors:
 ``k, m ~ Normal(0, 5)``, ``delta ~ Laplace(0, prior_scale)``,
-``beta ~ Normal(0, 10)``, ``sigma ~ HalfNormal(0.5)``. The fit is the
-posterior mode, found by damped Gauss-Newton steps on all coefficients
-with the Laplace prior as iteratively reweighted ridge terms, and a
-closed-form update of ``sigma``; it is deterministic and uses NumPy only.
+``beta ~ Normal(0, 10)``. ``sigma`` has one prior observation of 1%, so a
+series with fewer months than coefficients has a mode, too.
+
+The fit is the posterior mode, found by damped Gauss-Newton steps on all
+coefficients with the Laplace prior as iteratively reweighted ridge terms, and a
+closed-form update of ``sigma``. Series of one length are solved together as
+stacked arrays; each has its own damping and stops by itself, so its result does
+not depend on the others.
 
 This module depends on NumPy and pandas only, so Spark can ship it to
-executors by value; it runs inside ``applyInPandas`` on one series at a time.
+executors by value; it runs inside ``mapInPandas`` on sorted series.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -28,8 +35,14 @@ WINTER_ORDER = 3
 WINTER_MONTHS = (10, 11, 12, 1, 2, 3)
 TREND_PRIOR_SD = 5.0
 SEASONAL_PRIOR_SD = 10.0
-SIGMA_PRIOR_SD = 0.5
-SIGMA_FLOOR = 1e-4
+SIGMA_PRIOR = 0.01
+# A series has converged after so many steps in a row that lower its objective by less than this share.
+CALM_STEPS = 3
+TOLERANCE = 1e-9
+# Far more steps than any series needs; one that gets there is not marked as converged.
+MAX_STEPS = 20_000
+# Rows of sorted series that are solved at a time.
+BATCH_ROWS = 50_000
 Z_95 = 1.959963984540054
 N_SEASONAL = 2 * (YEARLY_ORDER + WINTER_ORDER)
 EPOCH = np.datetime64("1970-01-01", "D")
@@ -52,80 +65,61 @@ def seasonal_matrix(ds: np.ndarray) -> np.ndarray:
     return np.hstack([fourier(days, YEARLY_ORDER), fourier(days, WINTER_ORDER) * winter[:, None]])
 
 
-def _objective(y, base, X, theta, beta, sigma2, prior_scale):
-    resid = y - (base @ theta) * (1.0 + X @ beta)
-    rss = float(resid @ resid)
-    penalty = (sigma2 * ((theta[0] ** 2 + theta[1] ** 2) / (2 * TREND_PRIOR_SD ** 2)
-                         + np.abs(theta[2:]).sum() / prior_scale
-                         + beta @ beta / (2 * SEASONAL_PRIOR_SD ** 2)))
-    return 0.5 * rss + penalty, rss
-
+def fit_many(t: np.ndarray, y: np.ndarray, X: np.ndarray, cp_t: np.ndarray, prior_scale: float,
+             tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Posterior modes of B series with n months and c changepoints each.
 
-def fit_map(t: np.ndarray, y: np.ndarray, X: np.ndarray, cp_t: np.ndarray, prior_scale: float,
-            max_iter: int = 600, tol: float = 1e-7) -> dict:
-    """Posterior mode of the model for scaled ``t`` and ``y``.
-
-    Damped Gauss-Newton (Levenberg-Marquardt) on all coefficients at once;
-    the Laplace prior on trend changes enters through iteratively reweighted
-    quadratic bounds, and ``sigma`` is updated in closed form after each step.
+    Takes scaled times and values (B, n), seasonal terms (B, n, q) and
+    changepoints (B, c). Returns coefficients (B, 2 + c + q) in the order m, k,
+    delta, beta, then sigma and whether the fit converged (B).
     """
-    n = len(t)
-    hinge = np.maximum(t[:, None] - cp_t[None, :], 0.0)
-    base = np.column_stack([np.ones(n), t, hinge])
-    p, q = base.shape[1], X.shape[1]
-    span = t[-1] - t[0]
-    k0 = (y[-1] - y[0]) / span if span > 0 else 0.0
-    theta = np.zeros(p)
-    theta[0], theta[1] = y[0] - k0 * t[0], k0
-    beta = np.zeros(q)
-    sigma2 = max(float(np.var(y)), SIGMA_FLOOR ** 2)
-    damping = 1e-3
-    obj, rss = _objective(y, base, X, theta, beta, sigma2, prior_scale)
-    converged = False
-    for _ in range(max_iter):
-        g = base @ theta
-        s = 1.0 + X @ beta
-        resid = y - g * s
-        J = np.hstack([base * s[:, None], X * g[:, None]])
-        prec = np.empty(p + q)
-        prec[:2] = sigma2 / TREND_PRIOR_SD ** 2
-        prec[2:p] = sigma2 / (prior_scale * np.maximum(np.abs(theta[2:]), 1e-7))
-        prec[p:] = sigma2 / SEASONAL_PRIOR_SD ** 2
-        z = np.concatenate([theta, beta])
-        grad = J.T @ resid - prec * z
-        JTJ = J.T @ J
-        improved = False
-        for _try in range(10):
-            H = JTJ + np.diag(prec + damping * (np.diag(JTJ) + 1e-12))
-            try:
-                step = np.linalg.solve(H, grad)
-            except np.linalg.LinAlgError:
-                damping *= 10.0
-                continue
-            cand = z + step
-            # Changes that shrink to nothing under the Laplace prior are set to zero.
-            tiny = np.abs(cand[2:p]) < 1e-7
-            cand[2:p][tiny] = 0.0
-            new_obj, new_rss = _objective(y, base, X, cand[:p], cand[p:], sigma2, prior_scale)
-            if new_obj <= obj:
-                theta, beta = cand[:p], cand[p:]
-                damping = max(damping / 3.0, 1e-9)
-                improved = True
-                break
-            damping *= 5.0
-        if not improved:  # no step lowers the objective any further
-            converged = True
-            break
-        # Mode of sigma given the residuals under the half-normal prior.
-        s2 = SIGMA_PRIOR_SD ** 2
-        sigma2 = max((-n + np.sqrt(n * n + 4.0 * new_rss / s2)) * s2 / 2.0, SIGMA_FLOOR ** 2)
-        prev = obj
-        obj, rss = _objective(y, base, X, theta, beta, sigma2, prior_scale)
-        if abs(prev - new_obj) <= tol * max(abs(prev), 1e-12) or np.max(np.abs(step)) < 1e-7:
-            converged = True
+    (B, n), p = y.shape, 2 + cp_t.shape[1]
+    base = np.concatenate([np.ones((B, n, 1)), t[:, :, None], np.maximum(t[:, :, None] - cp_t[:, None, :], 0.0)], axis=2)
+    slope = (y[:, -1] - y[:, 0]) / (t[:, -1] - t[:, 0])
+    z = np.zeros((B, p + X.shape[2]))
+    z[:, 0], z[:, 1] = y[:, 0] - slope * t[:, 0], slope
+    ridge = np.full(z.shape[1], SEASONAL_PRIOR_SD ** -2.0)
+    ridge[:2], ridge[2:p] = TREND_PRIOR_SD ** -2.0, 0.0
+    diagonal = np.arange(z.shape[1])
+
+    def parts(z, base, X, y):
+        trend = (base @ z[:, :p, None])[:, :, 0]
+        season = 1.0 + (X @ z[:, p:, None])[:, :, 0]
+        return trend, season, y - trend * season
+
+    def objective(z, resid, sigma2):
+        return 0.5 * (resid ** 2).sum(axis=1) + sigma2 * (0.5 * z ** 2 @ ridge + np.abs(z[:, 2:p]).sum(axis=1) / prior_scale)
+
+    sigma2 = np.maximum(y.var(axis=1), SIGMA_PRIOR ** 2)
+    damping, calm, converged, live = np.full(B, 1e-3), np.zeros(B, int), np.zeros(B, bool), np.arange(B)
+    for _ in range(MAX_STEPS):
+        if not len(live):
             break
-    return {"m": float(theta[0]), "k": float(theta[1]), "delta": theta[2:].tolist(),
-            "beta": beta.tolist(), "sigma": float(np.sqrt(sigma2)), "converged": converged}
+        data, old, s2 = (base[live], X[live], y[live]), z[live], sigma2[live]
+        trend, season, resid = parts(old, *data)
+        J = np.concatenate([data[0] * season[:, :, None], data[1] * trend[:, :, None]], axis=2)
+        prior = np.tile(ridge, (len(live), 1))
+        prior[:, 2:p] = 1.0 / (prior_scale * np.maximum(np.abs(old[:, 2:p]), 1e-7))
+        prior *= s2[:, None]
+        Jt = J.transpose(0, 2, 1)
+        H = Jt @ J
+        H[:, diagonal, diagonal] += prior + damping[live, None] * (H[:, diagonal, diagonal] + 1e-12)
+        new = old + np.linalg.solve(H, Jt @ resid[:, :, None] - (prior * old)[:, :, None])[:, :, 0]
+        # Changes that shrink to nothing under the Laplace prior are set to zero.
+        new[:, 2:p][np.abs(new[:, 2:p]) < 1e-7] = 0.0
+        new_resid = parts(new, *data)[2]
+        before, after = objective(old, resid, s2), objective(new, new_resid, s2)
+        better = after <= before
+        z[live[better]] = new[better]
+        damping[live] = np.where(better, np.maximum(damping[live] / 3.0, 1e-9), damping[live] * 5.0)
+        sigma2[live] = ((np.where(better[:, None], new_resid, resid) ** 2).sum(axis=1) + SIGMA_PRIOR ** 2) / (n + 1)
+        still = (before - after <= tolerance * before) & (np.abs(sigma2[live] - s2) <= 1e-6 * s2)
+        calm[live] = np.where(better, np.where(still, calm[live] + 1, 0), calm[live])
+        # With this much damping no step lowers the objective any further.
+        done = (calm[live] >= CALM_STEPS) | (damping[live] > 1e9)
+        converged[live[done]] = True
+        live = live[~done]
+    return z, np.sqrt(sigma2), converged
 
 
 def automatic_changepoints(ds: np.ndarray, n_changepoints: int = 25, share: float = 0.8) -> np.ndarray:
@@ -147,99 +141,65 @@ COEF_COLUMNS = [
 ]
 
 
-def fit_frame(pdf: pd.DataFrame, keys: list[str], changepoints: list[str] | None,
-              prior_scale: float, auto_changepoints: int = 0) -> pd.DataFrame:
-    """Fit one series (rows of ``keys``, ``ds``, ``y``) and return its coefficient row.
-
-    ``changepoints`` (ISO dates) are kept when strictly inside the history;
-    with ``auto_changepoints`` > 0 that many evenly spaced candidates are
-    used instead. Series with fewer than two points get status ``too_short``.
-    """
-    pdf = pdf[pdf["y"].notna()].sort_values("ds", kind="mergesort")
-    row = {k: (pdf[k].iloc[0] if len(pdf) else None) for k in keys}
-    ds = pd.to_datetime(pdf["ds"]).to_numpy().astype("datetime64[D]")
-    y = pdf["y"].to_numpy(dtype=float)
-    n = len(ds)
-    row.update({"status": "too_short", "n_obs": n, "first_ds": None, "last_ds": None, "span_days": None,
-                "y_scale": None, "changepoints": [], "cp_t": [], "k": None, "m": None, "delta": [],
-                "beta": [], "sigma": None, "prior_scale": prior_scale, "converged": None})
-    if n >= 1:
-        row["first_ds"], row["last_ds"] = ds[0].astype(object), ds[-1].astype(object)
-    if n < 2:
-        return pd.DataFrame([row])
-    span = float((ds[-1] - ds[0]).astype(int))
-    scale = float(np.max(np.abs(y))) or 1.0
-    t = (ds - ds[0]).astype(int) / span
-    if auto_changepoints > 0:
-        cps = automatic_changepoints(ds, auto_changepoints)
-    else:
-        cps = np.array(sorted(changepoints or []), dtype="datetime64[D]")
-        cps = cps[(cps > ds[0]) & (cps < ds[-1])]
-    cp_t = (cps - ds[0]).astype(int) / span
-    fit = fit_map(t, y / scale, seasonal_matrix(ds), cp_t, prior_scale)
-    row.update({"status": "ok", "span_days": span, "y_scale": scale,
-                "changepoints": [c.astype(object) for c in cps], "cp_t": cp_t.tolist(), **fit})
-    return pd.DataFrame([row])
-
-
-def predict_arrays(coef: dict, ds: np.ndarray) -> dict:
-    """yhat, trend and 95% bounds at dates ``ds`` from one ``ok`` coefficient row.
-
-    Beyond the history the bounds widen with the variance of future trend
-    changes drawn like the fitted ones: rate = changepoints per history span,
-    size = mean absolute fitted change (Laplace), giving
-    ``2 S lam^2 h^3 / 3`` at ``h`` history spans past the end.
-    """
-    span = coef["span_days"]
-    first = np.datetime64(coef["first_ds"], "D")
-    t = (ds - first).astype(int) / span if span > 0 else np.zeros(len(ds))
-    cp_t = np.asarray(coef["cp_t"], dtype=float)
-    delta = np.asarray(coef["delta"], dtype=float)
-    g = coef["m"] + coef["k"] * t + (np.maximum(t[:, None] - cp_t[None, :], 0.0) @ delta if len(cp_t) else 0.0)
-    s = 1.0 + seasonal_matrix(ds) @ np.asarray(coef["beta"], dtype=float)
-    lam = float(np.mean(np.abs(delta))) if len(delta) else 0.0
-    h = np.maximum(t - 1.0, 0.0)
-    var = coef["sigma"] ** 2 + s * s * (2.0 * len(cp_t) * lam * lam * h ** 3 / 3.0)
-    scale = coef["y_scale"]
-    yhat = g * s * scale
-    sd = np.sqrt(var) * scale
-    return {"yhat": yhat, "trend": g * scale, "yhat_lower": yhat - Z_95 * sd, "yhat_upper": yhat + Z_95 * sd}
-
-
-PANEL_FORECAST_COLUMNS = [
-    ("ds", "date"), ("is_history", "boolean"), ("y", "double"), ("yhat", "double"),
-    ("yhat_lower", "double"), ("yhat_upper", "double"), ("status", "string"),
-]
-
-
-def fit_predict_frame(pdf: pd.DataFrame, keys: list[str], changepoints: list[str] | None,
-                      prior_scale: float, horizon: int) -> pd.DataFrame:
-    """Fit one series and return its history rows plus ``horizon`` future month starts.
-
-    A series with fewer than two points returns its history rows with null
-    forecasts and status ``too_short`` (and no future rows).
+def _series(rows: pd.DataFrame, keys: list[str]) -> list[pd.DataFrame]:
+    """Sorted rows cut into series; nulls in the keys are values."""
+    codes = np.column_stack([pd.factorize(rows[k], use_na_sentinel=False)[0] for k in keys])
+    cuts = np.flatnonzero((codes[1:] != codes[:-1]).any(axis=1)) + 1
+    return [rows.iloc[i:j] for i, j in zip([0, *cuts], [*cuts, len(rows)])]
+
+
+def _fit_series(series: list[pd.DataFrame], keys: list[str], changepoints: list[str], prior_scale: float,
+                auto_changepoints: int) -> pd.DataFrame:
+    """One coefficient row per series."""
+    rows, stacks = [], defaultdict(list)
+    for one in series:
+        row = {k: one[k].iloc[0] for k in keys}
+        one = one[one["y"].notna()]
+        ds, y = pd.to_datetime(one["ds"]).to_numpy().astype("datetime64[D]"), one["y"].to_numpy(dtype=float)
+        row.update({"status": "too_short", "n_obs": len(ds), "first_ds": None, "last_ds": None, "span_days": None,
+                    "y_scale": None, "changepoints": [], "cp_t": [], "k": None, "m": None, "delta": [],
+                    "beta": [], "sigma": None, "prior_scale": prior_scale, "converged": None})
+        rows.append(row)
+        if len(ds):
+            row["first_ds"], row["last_ds"] = ds[0].astype(object), ds[-1].astype(object)
+        if not len(ds) or ds[0] == ds[-1]:
+            continue
+        span, scale = float((ds[-1] - ds[0]).astype(int)), float(np.max(np.abs(y))) or 1.0
+        if auto_changepoints > 0:
+            cps = automatic_changepoints(ds, auto_changepoints)
+        else:
+            cps = np.array(sorted(changepoints), dtype="datetime64[D]")
+            cps = cps[(cps > ds[0]) & (cps < ds[-1])]
+        cp_t = (cps - ds[0]).astype(int) / span
+        row.update({"status": "ok", "span_days": span, "y_scale": scale, "changepoints": [c.astype(object) for c in cps],
+                    "cp_t": cp_t.tolist()})
+        stacks[len(ds), len(cps)].append((row, (ds - ds[0]).astype(int) / span, y / scale, seasonal_matrix(ds), cp_t))
+    for (_, n_cp), stack in stacks.items():
+        fitted, *arrays = zip(*stack)
+        for row, z, sigma, converged in zip(fitted, *fit_many(*map(np.stack, arrays), prior_scale)):
+            row.update({"m": z[0], "k": z[1], "delta": z[2:2 + n_cp].tolist(), "beta": z[2 + n_cp:].tolist(),
+                        "sigma": sigma, "converged": bool(converged)})
+    return pd.DataFrame(rows, columns=[*keys, *[c for c, _ in COEF_COLUMNS]])
+
+
+def fit_batches(batches: Iterator[pd.DataFrame], keys: list[str], changepoints: list[str], prior_scale: float,
+                auto_changepoints: int = 0) -> Iterator[pd.DataFrame]:
+    """Coefficient rows of the series in ``batches``: rows of ``keys``, ``ds`` and ``y`` sorted by keys and date.
+
+    ``changepoints`` (ISO dates) are kept when strictly inside a series' history;
+    with ``auto_changepoints`` > 0 that many evenly spaced candidates are used
+    instead. Series with fewer than two dates get status ``too_short``.
     """
-    coef = fit_frame(pdf, keys, changepoints, prior_scale).iloc[0].to_dict()
-    hist = pdf[pdf["y"].notna()].sort_values("ds", kind="mergesort")
-    ds_hist = pd.to_datetime(hist["ds"]).to_numpy().astype("datetime64[D]")
-    y_hist = hist["y"].to_numpy(dtype=float)
-    ok = coef["status"] == "ok"
-    if ok:
-        ahead = (ds_hist[-1].astype("datetime64[M]") + np.arange(1, horizon + 1)).astype("datetime64[D]")
-        ds_all = np.concatenate([ds_hist, ahead])
-        pred = predict_arrays(coef, ds_all)
-    else:
-        ahead, ds_all = ds_hist[:0], ds_hist
-        pred = {c: np.full(len(ds_all), np.nan) for c in ("yhat", "yhat_lower", "yhat_upper")}
-    n = len(ds_all)
-    out = {k: [coef[k]] * n for k in keys}
-    out.update({
-        "ds": ds_all.astype(object),
-        "is_history": np.arange(n) < len(ds_hist),
-        "y": pd.array(np.concatenate([y_hist, np.full(len(ahead), np.nan)]), dtype="Float64"),
-        "yhat": pd.array(pred["yhat"], dtype="Float64"),
-        "yhat_lower": pd.array(pred["yhat_lower"], dtype="Float64"),
-        "yhat_upper": pd.array(pred["yhat_upper"], dtype="Float64"),
-        "status": [coef["status"]] * n,
-    })
-    return pd.DataFrame(out)
+    options = keys, changepoints, prior_scale, auto_changepoints
+    waiting, n = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n += len(batch)
+        if n >= BATCH_ROWS:
+            # The last series may go on in the next batch.
+            *whole, last = _series(pd.concat(waiting, ignore_index=True), keys)
+            waiting, n = [last], len(last)
+            if whole:
+                yield _fit_series(whole, *options)
+    if n:
+        yield _fit_series(_series(pd.concat(waiting, ignore_index=True), keys), *options)
