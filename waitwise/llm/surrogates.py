@@ -33,13 +33,14 @@ TITLES_FEMALE = ("Mrs", "Ms", "Miss", "Madam", "Lady", "Frau", "Fräulein", "Mad
                  "Señorita", "Srta", "Doña", "Госпожа")
 TITLES_OTHER = ("Mx", "Dr", "Doctor", "Prof", "Professor", "Doktor", "Docteur", "Professeur", "Dra", "Doctora", "Profesor", "Profesora",
                 "Доктор", "Профессор")
-# One or more titles; the French "M." needs its dot and is no part of "P.M.".
-TITLES = rf"(?<![{WORD}])(?:(?:(?:{'|'.join(TITLES_MALE + TITLES_FEMALE + TITLES_OTHER)})\.?|(?<!\.)M\.)[ \u00a0])+"
-
-# A word of a name has two letters or more; a genitive "'s" does not belong to it.
-NAME_WORD = r"(?:[dl]['’])?\p{Lu}(?=[\p{L}\p{M}'’-])[\p{L}\p{M}]*+(?:['’-](?!s(?!\p{L}))[\p{L}\p{M}]++)*+(?<=[\p{L}\p{M}]{2})"
-BEFORE_NAME = (r"(?:\p{Lu}\.[ \u00a0-]?|\p{Lu} (?=\p{Lu}))*"
-               r"(?:(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|do|dos|du|la|las|le|los|ten|ter|bin|ibn|al|el)[ -])*")
+# Repeated groups are bounded everywhere: Java's matcher goes one call deeper with each repetition.
+# Titles; the French "M." needs its dot and is no part of "P.M.".
+TITLES = rf"(?<![{WORD}])(?:(?:(?:{'|'.join(TITLES_MALE + TITLES_FEMALE + TITLES_OTHER)})\.?|(?<!\.)M\.)[ \u00a0]){{1,6}}"
+
+# A word of a name has two letters or more, but not hundreds; a genitive "'s" does not belong to it.
+NAME_WORD = r"(?:[dl]['’])?\p{Lu}(?=[\p{L}\p{M}'’-])[\p{L}\p{M}]{0,60}+(?:['’-](?!s(?!\p{L}))[\p{L}\p{M}]{1,60}+){0,5}+(?<=[\p{L}\p{M}]{2})(?!\p{L})"
+BEFORE_NAME = (r"(?:\p{Lu}\.[ \u00a0-]?|\p{Lu} (?=\p{Lu})){0,6}"
+               r"(?:(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|do|dos|du|la|las|le|los|ten|ter|bin|ibn|al|el)[ -]){0,4}")
 # Words with a capital that may stand beside a name but are no part of it.
 NO_NAMES = """
     A An The And But Or If When While As Then So Because After Before Since Until Although Today Yesterday Tomorrow For With Without To By
@@ -70,7 +71,7 @@ PHONES = (
 
 # Kinds of entities and their patterns, in the order in which they are tried.
 PATTERNS = {
-    "email": rf"(?<![{WORD}._%+-])[{WORD}._%+-]++@[{WORD}-]+(?:\.[{WORD}-]+)*\.\p{{L}}{{2,}}",
+    "email": rf"(?<![{WORD}._%+-])[{WORD}._%+-]{{1,64}}+@[{WORD}-]{{1,63}}(?:\.[{WORD}-]{{1,63}}){{0,125}}\.\p{{L}}{{2,}}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": rf"(?=[+(\d])(?<![{WORD}+]|\d[.,-])(?:{'|'.join(PHONES)})(?!\d)",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
@@ -79,7 +80,7 @@ PATTERNS = {
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Names without a title, made of the words put in for %s.
 KNOWN_NAMES = (rf"|(?<![{WORD}])(?:{NO_NAME}\p{{Lu}}\p{{Ll}}+ )?{BEFORE_NAME}(?:%s)(?![{WORD}])"
-               rf"(?: {BEFORE_NAME}(?:%s)(?![{WORD}]))*")
+               rf"(?: {BEFORE_NAME}(?:%s)(?![{WORD}])){{0,4}}")
 
 LATIN = "abcdefghijklmnopqrstuvwxyz"
 CYRILLIC = "абвгдежзиклмнопрстуфхцчшэюя"
