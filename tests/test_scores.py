@@ -143,10 +143,10 @@ def test_count_cells_and_periods(spark):
     got = [r.v for r in df.select(count_value(F.col("c")).alias("v")).collect()]
     assert got == [0, 10, 7, 12, 1000, 0, -3, 0, 0, 0, 12]
     texts = ["April 2023", "apr 2023", " APRIL 2023 ", "1/4/2023", "01/04/2023", "2023-04-01", "2023-04",
-             "1 April 2023", "TBC", "", None]
+             "1 April 2023", "1 Apr 2023", "2023-4", "2023-4-1", "TBC", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "p string")
     got = [r.d for r in df.select(period_to_date(F.col("p")).alias("d")).collect()]
-    assert got == [D(2023, 4, 1)] * 8 + [None, None, None]
+    assert got == [D(2023, 4, 1)] * 8 + [None] * 6
 
 
 def test_zero_total_gives_null_share(spark):

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from waitwise.operators import mergers
+from waitwise.session import materialize
 
 T = dt.datetime(2024, 1, 1)
 D = dt.date(2021, 4, 1)
@@ -49,3 +50,26 @@ def test_merger_adjusted_series_conserves_totals(spark):
     assert tuple(sums) == (61, 13, 2, 48)
     growth = {r.period_date: r.backlog_mom_pct for r in mergers.adjusted_backlog_growth(adj).collect()}
     assert growth[dt.date(2021, 3, 1)] is None
+
+
+def test_long_chains_and_cycles(spark, monkeypatch):
+    # Made-up codes: a chain of 1,000 links, one that ends in a closure, and cycles of one, two and seven codes with walks into them.
+    links = {f"A{i:04d}": f"A{i + 1:04d}" for i in range(1000)}
+    links |= {"B1": "B2", "B2": "B3", "B3": None, "C1": "C1", "C2": "C1", "D1": "D2", "D2": "D1"}
+    links |= {f"E{i}": f"E{(i + 1) % 7}" for i in range(7)} | {"F0": "E3"} | {f"F{i + 1}": f"F{i}" for i in range(20)}
+
+    def walk(code):
+        seen, hops = {code}, 0
+        while links.get(code) is not None:
+            code, hops = links[code], hops + 1
+            if code in seen:
+                return None, hops, False, True
+            seen.add(code)
+        return code, hops, code in links, False
+
+    rounds = []
+    monkeypatch.setattr(mergers, "materialize", lambda df: rounds.append(1) or materialize(df))
+    register = spark.createDataFrame([(a, b, dt.date(2020, 1, 1), "merger", dt.datetime(2020, 1, 1)) for a, b in links.items()], SCHEMA)
+    got = {r.predecessor_code: tuple(r)[1:] for r in mergers.resolve_successor_chains(register, len(links)).collect()}
+    assert got == {code: walk(code) for code in links}
+    assert len(rounds) < 50

@@ -25,7 +25,7 @@ CREATE OR REPLACE TEMP MACRO ww_count(x) AS
     coalesce(CASE WHEN ww_is_number(x)
                   THEN TRY_CAST(trunc(TRY_CAST(ww_count_text(x) AS DOUBLE)) AS BIGINT) END, 0);
 CREATE OR REPLACE TEMP MACRO ww_period(x) AS
-    CAST(try_strptime(ww_trim(x), ['%B %Y', '%b %Y', '%d/%m/%Y', '%Y-%m-%d', '%Y-%m', '%d %B %Y', '%d %b %Y']) AS DATE);
+    CAST(try_strptime(ww_trim(x), ['%B %Y', '%b %Y', '%d/%m/%Y', '%Y-%m-%d', '%Y-%m', '%d %B %Y']) AS DATE);
 CREATE OR REPLACE TEMP MACRO ww_pscore(w, n_less, n_equal, n_total) AS
     CAST(ww_round_even(CAST(w AS HUGEINT) * 100 * (2 * (n_less) + (n_equal) + 1), CAST(2 * (n_total) AS HUGEINT)) AS DOUBLE) / 100;
 CREATE OR REPLACE TEMP MACRO ww_h(x) AS CAST(round((x) * 100) AS BIGINT);

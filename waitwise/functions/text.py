@@ -32,10 +32,10 @@ PERIOD_FORMATS = (
     (r"^[A-Za-z]{3} [0-9]{4}$", "MMM yyyy"),              # Apr 2023
     (r"^[A-Za-z]{4,} [0-9]{4}$", "MMMM yyyy"),            # April 2023
     (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy"),    # 1/4/2023, 01/04/2023
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),    # 2023-04-01
-    (r"^[0-9]{4}-[0-9]{1,2}$", "yyyy-M"),                 # 2023-04
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),      # 2023-04-01
+    (r"^[0-9]{4}-[0-9]{2}$", "yyyy-MM"),                  # 2023-04
     (r"^[0-9]{1,2} [A-Za-z]{4,} [0-9]{4}$", "d MMMM yyyy"),  # 1 April 2023
-    (r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}$", "d MMM yyyy"),    # 1 Apr 2023
+    (r"^[0-9]{1,2} (?i:may) [0-9]{4}$", "d MMM yyyy"),       # 1 May 2023, whose full name is short
 )
 
 

@@ -28,46 +28,73 @@ def merger_flags(raw: DataFrame, successions: DataFrame, register_bound: int) ->
         "change_type")
 
 
+def _jump_to_the_end(links: DataFrame, n_links: int) -> DataFrame:
+    """Follow ``links`` (code, next) from every code as far as they go: code, end, hops, more.
+
+    Every round joins the jumps with themselves, which doubles their length, so a
+    chain of n links takes about log2(n) rounds. ``more`` stays true where a walk
+    goes round in a cycle: after ``n_links`` hops it still has not ended.
+    """
+    jumps = materialize(links.select("code", F.col("next").alias("end"), F.lit(1).cast("long").alias("hops")))
+    reach = 1
+    while True:
+        onward = jumps.select(F.col("code").alias("_code"), F.col("end").alias("_end"), F.col("hops").alias("_hops"))
+        longer = jumps.join(onward, F.col("end") == F.col("_code"), "left")
+        if reach >= n_links or longer.where(F.col("_code").isNotNull()).isEmpty():
+            return longer.select("code", "end", "hops", F.col("_code").isNotNull().alias("more"))
+        jumps = materialize(longer.select("code", F.coalesce("_end", "end").alias("end"),
+                                          (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops")))
+        reach *= 2
+
+
 def resolve_successor_chains(successions: DataFrame, register_bound: int) -> DataFrame:
     """Follow each predecessor's succession links to the code that finally answers for it.
 
     A walk moves along links with a non-null successor until the current code
     has no such link. ``ends_in_closure``: the stopping code's own link is a
     closure. A walk that reaches a code it visited before stops there with
-    ``cyclic`` true and a null ``final_code``. Walks advance one link per
-    round, all walks at once; each round is a join of the open walks with the
-    link table and the loop ends when no walk is open, so the number of
-    rounds is the longest chain, not the number of codes.
+    ``cyclic`` true and a null ``final_code``. ``register_bound`` is at least the
+    number of links.
     """
-    entries = succession_entries(successions).select(
-        F.col("predecessor_code").alias("_code"), F.col("successor_code").alias("_next"))
-    links = broadcast_if_bounded(entries, register_bound)
-    walks = entries.select(
-        F.col("_code").alias("predecessor_code"), F.col("_code").alias("_cur"),
-        F.lit(0).alias("hops"), F.array(F.col("_code")).alias("_seen"))
-    done: list[DataFrame] = []
-    while True:
-        step = walks.join(links, walks["_cur"] == links["_code"], "left")
-        moves = F.col("_next").isNotNull()
-        revisit = moves & F.array_contains("_seen", F.col("_next"))
-        finished = step.where(~moves | revisit).select(
-            "predecessor_code",
-            F.when(revisit, F.lit(None).cast("string")).otherwise(F.col("_cur")).alias("final_code"),
-            F.when(revisit, F.col("hops") + 1).otherwise(F.col("hops")).cast("int").alias("hops"),
-            (F.col("_code").isNotNull() & F.col("_next").isNull() & ~revisit).alias("ends_in_closure"),
-            revisit.alias("cyclic"))
-        done.append(materialize(finished))
-        walks = step.where(moves & ~revisit).select(
-            "predecessor_code", F.col("_next").alias("_cur"), (F.col("hops") + 1).alias("hops"),
-            F.concat("_seen", F.array(F.col("_next"))).alias("_seen"))
-        # Each round cuts the lineage so long chains do not grow the plan.
-        walks = materialize(walks)
-        if walks.isEmpty():
-            break
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
+    entries = materialize(succession_entries(successions).select(
+        F.col("predecessor_code").alias("code"), F.col("successor_code").alias("next")))
+    links = entries.where(F.col("next").isNotNull())
+    walks = materialize(_jump_to_the_end(links, register_bound))
+    # The many hops of an endless walk lead into its cycle, and from every code of the cycle to another one of it.
+    on_cycle = materialize(walks.where("more").select("end").distinct())
+    if on_cycle.isEmpty():
+        cyclic = walks.where("more").select("code", "hops")
+    else:
+        cyclic = _hops_until_revisit(links, walks.where("more").select("code"), on_cycle, register_bound)
+    closures = entries.where(F.col("next").isNull()).select(F.col("code").alias("closed"))
+    ended = entries.join(walks.where("NOT more"), "code", "left").join(cyclic.select("code"), "code", "left_anti").select(
+        "code", F.coalesce("end", "code").alias("final_code"), F.coalesce("hops", F.lit(0)).cast("int").alias("hops"))
+    ended = ended.join(closures, ended["final_code"] == closures["closed"], "left").select(
+        F.col("code").alias("predecessor_code"), "final_code", "hops", F.col("closed").isNotNull().alias("ends_in_closure"),
+        F.lit(False).alias("cyclic"))
+    return ended.unionByName(cyclic.select(
+        F.col("code").alias("predecessor_code"), F.lit(None).cast("string").alias("final_code"), F.col("hops").cast("int"),
+        F.lit(False).alias("ends_in_closure"), F.lit(True).alias("cyclic")))
+
+
+def _hops_until_revisit(links: DataFrame, endless: DataFrame, on_cycle: DataFrame, n_links: int) -> DataFrame:
+    """Hops of each endless walk up to the first code that it visits again: those into its cycle and once around it."""
+    cycle = on_cycle.select(F.col("end").alias("code"))
+    around = links.join(cycle, "code", "left_semi")
+    # The least code of a cycle names it; the codes with one name are the cycle.
+    least = materialize(around.select("code", "next", F.least("code", "next").alias("name")))
+    reach = 1
+    while reach < n_links:
+        onward = least.select(F.col("code").alias("next"), F.col("next").alias("_next"), F.col("name").alias("_name"))
+        least = materialize(least.join(onward, "next").select("code", F.col("_next").alias("next"), F.least("name", "_name").alias("name")))
+        reach *= 2
+    lengths = least.groupBy("name").agg(F.count(F.lit(1)).alias("length"))
+    length_of = least.join(lengths, "name").select(F.col("code").alias("entry"), "length")
+    # Without the links of the cycles, a walk ends where it enters one.
+    entries = _jump_to_the_end(links.join(endless, "code", "left_semi").join(cycle, "code", "left_anti"), n_links)
+    into = entries.select("code", F.col("end").alias("entry"), "hops").unionByName(
+        cycle.select("code", F.col("code").alias("entry"), F.lit(0).cast("long").alias("hops")))
+    return into.join(length_of, "entry").select("code", (F.col("hops") + F.col("length")).alias("hops"))
 
 
 ADJUSTED_KEYS = ["provider_code", "specialty_code", "rtt_part", "period_date"]
