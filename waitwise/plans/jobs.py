@@ -118,25 +118,31 @@ def provider_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- reports -------------------------------------------------------------
 
+def _as_view(report: DataFrame, name: str) -> DataFrame:
+    """The report, which analysts can from now on query by ``name`` in this session."""
+    report.createOrReplaceTempView(name)
+    return report
+
+
 def national_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.national_trend(Pipeline(spark, base_dir).facts())
+    return _as_view(reports.national_trend(Pipeline(spark, base_dir).facts()), "v_national_rtt_trend")
 
 
 def provider_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     facts = Pipeline(spark, base_dir).shared_facts(*scores.SCORING_COLUMNS, "provider_name", "within_18_weeks")
-    return reports.provider_latest(facts, scores.score_providers(facts))
+    return _as_view(reports.provider_latest(facts, scores.score_providers(facts)), "v_trust_rtt_latest")
 
 
 def specialty_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.specialty_breakdown(Pipeline(spark, base_dir).facts())
+    return _as_view(reports.specialty_breakdown(Pipeline(spark, base_dir).facts()), "v_specialty_rtt")
 
 
 def high_risk_providers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.high_risk_providers(provider_latest(spark, base_dir))
+    return _as_view(reports.high_risk_providers(provider_latest(spark, base_dir)), "v_high_risk_trusts")
 
 
 def recovery_progress(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.recovery_progress(reports.national_trend(Pipeline(spark, base_dir).facts()))
+    return _as_view(reports.recovery_progress(reports.national_trend(Pipeline(spark, base_dir).facts())), "v_recovery_progress")
 
 
 def provider_trend(spark: SparkSession, base_dir: str) -> DataFrame:
