@@ -30,8 +30,11 @@ TABLE_BITS = 18
 SYMBOLS = 1 << 16
 # Words kept in memory; when there are more, those not met again since the last time are forgotten.
 REMEMBERED = 400_000
-# Plain letters and the signs behind them; an apostrophe may belong to the word, and "<" may begin a special token.
-LETTERS_AND_SIGNS = re.compile(rb"([a-z]+)([!#-&(-/:;=?@_*~$%]+)")
+# Lower-case Latin letters as UTF-8.
+LETTERS = rb"(?:[a-z]|\xC3[\x9F-\xB6\xB8-\xBF])+"
+ONLY_LETTERS = re.compile(LETTERS)
+# Letters and the signs behind them; an apostrophe may belong to the word, and "<" may begin a special token.
+LETTERS_AND_SIGNS = re.compile(rb"(" + LETTERS + rb")([!#-&(-/:;=?@_*~$%]+)")
 
 BLOCKS = ("shard int, block int, n_ids long, doc_ids array<long>, first_symbol array<int>, first_rule int, "
           "rules binary, rule_lengths binary, symbols binary")
@@ -40,17 +43,19 @@ BLOCKS = ("shard int, block int, n_ids long, doc_ids array<long>, first_symbol a
 class WordIds(dict):
     """Ids of each word seen, as bytes, from the tokenizers library on first sight.
 
-    For tokenizers that lower the case and drop white space, the ids of a text
-    are those of its lower-case words.
+    For byte-level BPE tokenizers that lower the case, drop white space and part
+    letters from signs, the ids of a text are those of its lower-case words. A
+    word of letters only is one piece, which the merges take as it is.
     """
 
     def __init__(self, tokenizer_json: bytes):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
         super().__init__()
         self.old: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self.byte_level = self.tokenizer.model, normalizers.ByteLevel()
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: bytes) -> bytes:
@@ -59,6 +64,9 @@ class WordIds(dict):
             self.clear()
         if (ids := self.old.pop(word, None)) is not None:
             pass
+        elif ONLY_LETTERS.fullmatch(word):
+            piece = word.decode() if word.isascii() else self.byte_level.normalize_str(word.decode())
+            ids = np.array([t.id for t in self.model.tokenize(piece)], "<u4").tobytes()
         elif parts := LETTERS_AND_SIGNS.fullmatch(word):
             # Signs behind plain letters are tokens of their own.
             ids = self[parts[1]] + self[parts[2]]
@@ -201,8 +209,8 @@ def _encode(tokenizer, end_id: int):
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Write the ids of ``docs`` (``doc_id``, ``text``) to the new folder ``path``, ascending by ``doc_id``.
 
-    ``tokenizer_file`` is a tokenizer in the tokenizers library's JSON form that
-    drops white space; it is read once here and sent to the executors. Every
+    ``tokenizer_file`` is a tokenizer of the kind that ``WordIds`` describes, in
+    the tokenizers library's JSON form; it is read once here and sent to the executors. Every
     document ends with ``end_id``. A null text has only that; null ids come
     first.
     """
