@@ -104,6 +104,17 @@ def test_more_steps_change_no_forecast_and_series_do_not_depend_on_each_other():
         assert (together[1] == z[0]).all()
 
 
+def test_fits_need_few_steps_and_filling_up_changes_nothing(monkeypatch):
+    monkeypatch.setattr(forecast_model, "MAX_STEPS", 60)
+    for t, y, X, cp in _stack([14, 40, 60, 76, 76, 76]):
+        z, _, converged = forecast_model.fit_many(t, y, X, cp, 0.05)
+        assert converged.all()
+        longer = [np.concatenate([a, np.zeros((1, 4, *a.shape[2:]))], axis=1) for a in (t, y, X)]
+        filled = forecast_model.fit_many(*longer, cp, 0.05, months=np.array([y.shape[1]]))[0]
+        fitted = lambda c: X[0] @ c[0, -X.shape[2]:]
+        assert fitted(filled) == pytest.approx(fitted(z), abs=1e-5)
+
+
 def test_series_that_span_batches(monkeypatch):
     monkeypatch.setattr(forecast_model, "BATCH_ROWS", 7)
     months = pd.date_range("2020-01-01", periods=9, freq="MS").date

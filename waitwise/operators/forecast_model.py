@@ -11,11 +11,13 @@ zero outside October to March), both on a 365.25-day period. Priors:
 ``beta ~ Normal(0, 10)``. ``sigma`` has one prior observation of 1%, so a
 series with fewer months than coefficients has a mode, too.
 
-The fit is the posterior mode, found by damped Gauss-Newton steps on all
-coefficients with the Laplace prior as iteratively reweighted ridge terms, and a
-closed-form update of ``sigma``. Series of one length are solved together as
-stacked arrays; each has its own damping and stops by itself, so its result does
-not depend on the others.
+The fit is the posterior mode. Given the trend, the best ``beta`` is the solution
+of a linear system, so only the few trend coefficients are searched for: by damped
+Newton steps in which ``beta`` follows the trend, with a closed-form update of
+``sigma``. (Searching for all coefficients at once takes five times the steps, as
+trend and seasonality can trade scale.) Series of similar length are solved together
+as stacked arrays; each has its own damping and stops by itself, so its result
+does not depend on the others.
 
 This module depends on NumPy and pandas only, so Spark can ship it to
 executors by value; it runs inside ``mapInPandas`` on sorted series.
@@ -43,6 +45,8 @@ TOLERANCE = 1e-9
 MAX_STEPS = 20_000
 # Rows of sorted series that are solved at a time.
 BATCH_ROWS = 50_000
+# Series are filled up to a multiple of so many months, to be solved together.
+LENGTH_STEP = 8
 Z_95 = 1.959963984540054
 N_SEASONAL = 2 * (YEARLY_ORDER + WINTER_ORDER)
 EPOCH = np.datetime64("1970-01-01", "D")
@@ -66,60 +70,88 @@ def seasonal_matrix(ds: np.ndarray) -> np.ndarray:
 
 
 def fit_many(t: np.ndarray, y: np.ndarray, X: np.ndarray, cp_t: np.ndarray, prior_scale: float,
-             tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             tolerance: float = TOLERANCE, months: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Posterior modes of B series with n months and c changepoints each.
 
     Takes scaled times and values (B, n), seasonal terms (B, n, q) and
-    changepoints (B, c). Returns coefficients (B, 2 + c + q) in the order m, k,
-    delta, beta, then sigma and whether the fit converged (B).
+    changepoints (B, c). Shorter series are filled up with zeros in all three;
+    ``months`` then has their true lengths. Returns coefficients (B, 2 + c + q) in
+    the order m, k, delta, beta, then sigma and whether the fit converged (B).
     """
-    (B, n), p = y.shape, 2 + cp_t.shape[1]
+    (B, n), p, q = y.shape, 2 + cp_t.shape[1], X.shape[2]
+    months = np.full(B, n) if months is None else months
     base = np.concatenate([np.ones((B, n, 1)), t[:, :, None], np.maximum(t[:, :, None] - cp_t[:, None, :], 0.0)], axis=2)
-    slope = (y[:, -1] - y[:, 0]) / (t[:, -1] - t[:, 0])
-    z = np.zeros((B, p + X.shape[2]))
-    z[:, 0], z[:, 1] = y[:, 0] - slope * t[:, 0], slope
-    ridge = np.full(z.shape[1], SEASONAL_PRIOR_SD ** -2.0)
-    ridge[:2], ridge[2:p] = TREND_PRIOR_SD ** -2.0, 0.0
-    diagonal = np.arange(z.shape[1])
-
-    def parts(z, base, X, y):
-        trend = (base @ z[:, :p, None])[:, :, 0]
-        season = 1.0 + (X @ z[:, p:, None])[:, :, 0]
-        return trend, season, y - trend * season
-
-    def objective(z, resid, sigma2):
-        return 0.5 * (resid ** 2).sum(axis=1) + sigma2 * (0.5 * z ** 2 @ ridge + np.abs(z[:, 2:p]).sum(axis=1) / prior_scale)
-
-    sigma2 = np.maximum(y.var(axis=1), SIGMA_PRIOR ** 2)
-    damping, calm, converged, live = np.full(B, 1e-3), np.zeros(B, int), np.zeros(B, bool), np.arange(B)
+    base *= (np.arange(n) < months[:, None])[:, :, None]
+    end = np.arange(B), months - 1
+    slope = (y[end] - y[:, 0]) / (t[end] - t[:, 0])
+    trend = np.zeros((B, p))
+    trend[:, 0], trend[:, 1] = y[:, 0] - slope * t[:, 0], slope
+    ridge = np.zeros(p)
+    ridge[:2] = TREND_PRIOR_SD ** -2.0
+    of_trend, of_season = np.arange(p), np.arange(q)
+
+    def solved(trend, sigma2, base, X, y, _):
+        """The best seasonality for a trend, and what the next step needs."""
+        level = (base @ trend[:, :, None])[:, :, 0]
+        A = X * level[:, :, None]
+        At = A.transpose(0, 2, 1)
+        G = At @ A
+        G[:, of_season, of_season] += SEASONAL_PRIOR_SD ** -2.0 * sigma2[:, None]
+        beta = np.linalg.solve(G, At @ (y - level)[:, :, None])[:, :, 0]
+        season = 1.0 + (X @ beta[:, :, None])[:, :, 0]
+        resid = y - level * season
+        prior = (0.5 * (trend ** 2 * ridge).sum(axis=1) + 0.5 * SEASONAL_PRIOR_SD ** -2.0 * (beta ** 2).sum(axis=1)
+                 + np.abs(trend[:, 2:]).sum(axis=1) / prior_scale)
+        return trend, beta, A, G, season, resid, (resid ** 2).sum(axis=1), prior
+
+    variance = np.array([row[:k].var() for row, k in zip(y, months)])
+    sigma2 = np.maximum(variance, SIGMA_PRIOR ** 2)
+    coefs, sigma, converged, live = np.zeros((B, p + q)), np.zeros(B), np.zeros(B, bool), np.arange(B)
+    damping, calm, data = np.full(B, 1e-3), np.zeros(B, int), (base, X, y, months)
+    now = solved(trend, sigma2, *data)
     for _ in range(MAX_STEPS):
-        if not len(live):
-            break
-        data, old, s2 = (base[live], X[live], y[live]), z[live], sigma2[live]
-        trend, season, resid = parts(old, *data)
-        J = np.concatenate([data[0] * season[:, :, None], data[1] * trend[:, :, None]], axis=2)
-        prior = np.tile(ridge, (len(live), 1))
-        prior[:, 2:p] = 1.0 / (prior_scale * np.maximum(np.abs(old[:, 2:p]), 1e-7))
-        prior *= s2[:, None]
-        Jt = J.transpose(0, 2, 1)
-        H = Jt @ J
-        H[:, diagonal, diagonal] += prior + damping[live, None] * (H[:, diagonal, diagonal] + 1e-12)
-        new = old + np.linalg.solve(H, Jt @ resid[:, :, None] - (prior * old)[:, :, None])[:, :, 0]
-        # Changes that shrink to nothing under the Laplace prior are set to zero.
-        new[:, 2:p][np.abs(new[:, 2:p]) < 1e-7] = 0.0
-        new_resid = parts(new, *data)[2]
-        before, after = objective(old, resid, s2), objective(new, new_resid, s2)
+        trend, beta, A, G, season, resid, rss, prior = now
+        L = data[0] * season[:, :, None]
+        Lt = L.transpose(0, 2, 1)
+        C = Lt @ A - data[0].transpose(0, 2, 1) @ (data[1] * resid[:, :, None])
+        H = Lt @ L
+        H[:, of_trend, of_trend] += sigma2[:, None] * ridge
+        scale = H[:, of_trend, of_trend]
+        H -= C @ np.linalg.solve(G, C.transpose(0, 2, 1))
+        H[:, of_trend, of_trend] += damping[:, None] * scale
+        pull = (Lt @ resid[:, :, None])[:, :, 0] - sigma2[:, None] * ridge * trend
+        # Under the Laplace prior a change stays zero unless the data pull harder than the prior.
+        delta, force, limit = trend[:, 2:], pull[:, 2:], sigma2[:, None] / prior_scale
+        side = np.sign(np.where(delta != 0, delta, force))
+        free = np.ones((len(live), p))
+        free[:, 2:] = (delta != 0) | (np.abs(force) > limit)
+        pull[:, 2:] -= side * limit
+        H *= free[:, :, None] * free[:, None, :]
+        H[:, of_trend, of_trend] += 1.0 - free
+        new = trend + np.linalg.solve(H, (pull * free)[:, :, None])[:, :, 0]
+        new[:, 2:][new[:, 2:] * side < 0] = 0.0
+        then = solved(new, sigma2, *data)
+        before, after = 0.5 * rss + sigma2 * prior, 0.5 * then[6] + sigma2 * then[7]
         better = after <= before
-        z[live[better]] = new[better]
-        damping[live] = np.where(better, np.maximum(damping[live] / 3.0, 1e-9), damping[live] * 5.0)
-        sigma2[live] = ((np.where(better[:, None], new_resid, resid) ** 2).sum(axis=1) + SIGMA_PRIOR ** 2) / (n + 1)
-        still = (before - after <= tolerance * before) & (np.abs(sigma2[live] - s2) <= 1e-6 * s2)
-        calm[live] = np.where(better, np.where(still, calm[live] + 1, 0), calm[live])
+        now = tuple(np.where(better.reshape(-1, *[1] * (a.ndim - 1)), b, a) for a, b in zip(now, then))
+        damping = np.where(better, np.maximum(damping / 10.0, 1e-12), damping * 10.0)
+        old, sigma2 = sigma2, (now[6] + SIGMA_PRIOR ** 2) / (data[3] + 1)
+        still = (before - after <= tolerance * before) & (np.abs(sigma2 - old) <= 1e-6 * old)
+        calm = np.where(better, np.where(still, calm + 1, 0), calm)
+        # The seasonality belongs to a sigma; after a marked change it is solved for again.
+        moved = np.abs(sigma2 - old) > 0.01 * old
+        if moved.any():
+            for a, b in zip(now, solved(now[0][moved], sigma2[moved], *(a[moved] for a in data))):
+                a[moved] = b
         # With this much damping no step lowers the objective any further.
-        done = (calm[live] >= CALM_STEPS) | (damping[live] > 1e9)
-        converged[live[done]] = True
-        live = live[~done]
-    return z, np.sqrt(sigma2), converged
+        done = (calm >= CALM_STEPS) | (damping > 1e9)
+        coefs[live], sigma[live], converged[live] = np.hstack(now[:2]), np.sqrt(sigma2), done
+        if done.all():
+            break
+        if done.any():
+            live, damping, calm, sigma2 = live[~done], damping[~done], calm[~done], sigma2[~done]
+            data, now = tuple(a[~done] for a in data), tuple(a[~done] for a in now)
+    return coefs, sigma, converged
 
 
 def automatic_changepoints(ds: np.ndarray, n_changepoints: int = 25, share: float = 0.8) -> np.ndarray:
@@ -141,45 +173,53 @@ COEF_COLUMNS = [
 ]
 
 
-def _series(rows: pd.DataFrame, keys: list[str]) -> list[pd.DataFrame]:
-    """Sorted rows cut into series; nulls in the keys are values."""
+def _starts(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Where each series begins in sorted rows; nulls in the keys are values."""
     codes = np.column_stack([pd.factorize(rows[k], use_na_sentinel=False)[0] for k in keys])
-    cuts = np.flatnonzero((codes[1:] != codes[:-1]).any(axis=1)) + 1
-    return [rows.iloc[i:j] for i, j in zip([0, *cuts], [*cuts, len(rows)])]
+    return np.r_[0, np.flatnonzero((codes[1:] != codes[:-1]).any(axis=1)) + 1]
+
+
+def _filled(parts: list[np.ndarray], n: int) -> np.ndarray:
+    """The arrays stacked, each filled up with zeros to length ``n``."""
+    out = np.zeros((len(parts), n, *parts[0].shape[1:]))
+    for row, part in zip(out, parts):
+        row[:len(part)] = part
+    return out
 
 
-def _fit_series(series: list[pd.DataFrame], keys: list[str], changepoints: list[str], prior_scale: float,
+def _fit_series(rows: pd.DataFrame, keys: list[str], changepoints: list[str], prior_scale: float,
                 auto_changepoints: int) -> pd.DataFrame:
-    """One coefficient row per series."""
-    rows, stacks = [], defaultdict(list)
-    for one in series:
-        row = {k: one[k].iloc[0] for k in keys}
-        one = one[one["y"].notna()]
-        ds, y = pd.to_datetime(one["ds"]).to_numpy().astype("datetime64[D]"), one["y"].to_numpy(dtype=float)
+    """One coefficient row per series of the sorted ``rows``."""
+    starts = _starts(rows, keys)
+    fits, stacks = rows[keys].iloc[starts].to_dict("records"), defaultdict(list)
+    every_ds = pd.to_datetime(rows["ds"]).to_numpy().astype("datetime64[D]")
+    every_y, every_season = rows["y"].to_numpy(dtype=float), seasonal_matrix(every_ds)
+    fixed = np.array(sorted(changepoints), dtype="datetime64[D]")
+    for row, i, j in zip(fits, starts, [*starts[1:], len(rows)]):
+        known = ~np.isnan(every_y[i:j])
+        ds, y, season = every_ds[i:j][known], every_y[i:j][known], every_season[i:j][known]
         row.update({"status": "too_short", "n_obs": len(ds), "first_ds": None, "last_ds": None, "span_days": None,
                     "y_scale": None, "changepoints": [], "cp_t": [], "k": None, "m": None, "delta": [],
                     "beta": [], "sigma": None, "prior_scale": prior_scale, "converged": None})
-        rows.append(row)
         if len(ds):
             row["first_ds"], row["last_ds"] = ds[0].astype(object), ds[-1].astype(object)
         if not len(ds) or ds[0] == ds[-1]:
             continue
         span, scale = float((ds[-1] - ds[0]).astype(int)), float(np.max(np.abs(y))) or 1.0
-        if auto_changepoints > 0:
-            cps = automatic_changepoints(ds, auto_changepoints)
-        else:
-            cps = np.array(sorted(changepoints), dtype="datetime64[D]")
-            cps = cps[(cps > ds[0]) & (cps < ds[-1])]
+        cps = automatic_changepoints(ds, auto_changepoints) if auto_changepoints > 0 else fixed[(fixed > ds[0]) & (fixed < ds[-1])]
         cp_t = (cps - ds[0]).astype(int) / span
-        row.update({"status": "ok", "span_days": span, "y_scale": scale, "changepoints": [c.astype(object) for c in cps],
+        row.update({"status": "ok", "span_days": span, "y_scale": scale, "changepoints": cps.astype(object).tolist(),
                     "cp_t": cp_t.tolist()})
-        stacks[len(ds), len(cps)].append((row, (ds - ds[0]).astype(int) / span, y / scale, seasonal_matrix(ds), cp_t))
-    for (_, n_cp), stack in stacks.items():
-        fitted, *arrays = zip(*stack)
-        for row, z, sigma, converged in zip(fitted, *fit_many(*map(np.stack, arrays), prior_scale)):
+        stacks[-(-len(ds) // LENGTH_STEP) * LENGTH_STEP, len(cps)].append(
+            (row, (ds - ds[0]).astype(int) / span, y / scale, season, cp_t))
+    for (n, n_cp), stack in stacks.items():
+        fitted, t, y, season, cp_t = zip(*stack)
+        solved = fit_many(_filled(t, n), _filled(y, n), _filled(season, n), np.stack(cp_t), prior_scale,
+                          months=np.array([len(one) for one in y]))
+        for row, z, sigma, converged in zip(fitted, *solved):
             row.update({"m": z[0], "k": z[1], "delta": z[2:2 + n_cp].tolist(), "beta": z[2 + n_cp:].tolist(),
                         "sigma": sigma, "converged": bool(converged)})
-    return pd.DataFrame(rows, columns=[*keys, *[c for c, _ in COEF_COLUMNS]])
+    return pd.DataFrame(fits, columns=[*keys, *[c for c, _ in COEF_COLUMNS]])
 
 
 def fit_batches(batches: Iterator[pd.DataFrame], keys: list[str], changepoints: list[str], prior_scale: float,
@@ -196,10 +236,11 @@ def fit_batches(batches: Iterator[pd.DataFrame], keys: list[str], changepoints:
         waiting.append(batch)
         n += len(batch)
         if n >= BATCH_ROWS:
+            rows = pd.concat(waiting, ignore_index=True)
             # The last series may go on in the next batch.
-            *whole, last = _series(pd.concat(waiting, ignore_index=True), keys)
-            waiting, n = [last], len(last)
-            if whole:
-                yield _fit_series(whole, *options)
+            last = _starts(rows, keys)[-1]
+            waiting, n = [rows.iloc[last:]], len(rows) - last
+            if last:
+                yield _fit_series(rows.iloc[:last], *options)
     if n:
-        yield _fit_series(_series(pd.concat(waiting, ignore_index=True), keys), *options)
+        yield _fit_series(pd.concat(waiting, ignore_index=True), *options)
