@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from waitwise.functions.exact import share_pct
+from waitwise.operators.audits import duplicate_key_audit
 from waitwise.operators.transform import COUNT_COLUMNS, with_wait_metrics
 from waitwise.sources.releases import RAW_FIELDS, parse_landing_lines
 
@@ -44,3 +45,16 @@ def test_shares_are_exact_at_and_beside_halves(spark):
         pairs += [(n + off, d) for n in (d // 3, d * 12345 // 20_000) for off in (-1, 0, 1)]
     rows = spark.createDataFrame(pairs, "n long, d long").select("n", "d", share_pct(F.col("n"), F.col("d")).alias("pct")).collect()
     assert [r.pct for r in rows] == [round(Fraction(r.n * 10_000, r.d)) / 100 for r in rows]
+
+
+def test_repeated_keys_are_found_with_one_exchange_of_the_facts(spark, static_plans):
+    facts = spark.createDataFrame(
+        [("2020-01-01", "A", None, "p", 5, 1, 0, "x"), ("2020-01-01", "A", None, "p", 5, 1, 0, "y"),
+         ("2020-01-01", "A", None, "p", 5, 2, 0, "x"), ("2020-01-01", "B", "1", "p", 5, 1, 0, "x")],
+        "period_date string, provider_code string, specialty_code string, rtt_part string, total_waiting long, "
+        "gt18_weeks long, gt52_weeks long, source_file string")
+    found = duplicate_key_audit(facts)
+    assert [tuple(r) for r in found.collect()] == [("2020-01-01", "A", None, "p", 3, 2, False, ["x", "y"])]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # What follows the filter on repeats handles those only.
+    assert plan[plan.rindex("n_rows"):].count("Exchange") == 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitwise.functions.text import strip_ws
@@ -20,13 +20,13 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
 
 def duplicate_key_audit(facts: DataFrame) -> DataFrame:
     """(month, provider, specialty, part) reported more than once, and whether repeats agree."""
-    keys = ["period_date", "provider_code", "specialty_code", "rtt_part"]
-    g = facts.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct("total_waiting", "gt18_weeks", "gt52_weeks")).alias("n_variants"),
-        F.array_sort(F.collect_set("source_file")).alias("files"))
-    return (g.where(F.col("n_rows") > 1)
-            .select(*keys, "n_rows", "n_variants", (F.col("n_variants") == 1).alias("identical"), "files"))
+    keys, counts = ["period_date", "provider_code", "specialty_code", "rtt_part"], ["total_waiting", "gt18_weeks", "gt52_weeks"]
+    # Nearly every key is reported once. Counting over the key moves each row once and leaves only repeats to compare.
+    repeats = (facts.select(*keys, *counts, "source_file")
+               .withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(F.col("n_rows") > 1))
+    g = repeats.groupBy(*keys, "n_rows").agg(F.count_distinct(F.struct(*counts)).alias("n_variants"),
+                                             F.array_sort(F.collect_set("source_file")).alias("files"))
+    return g.select(*keys, "n_rows", "n_variants", (F.col("n_variants") == 1).alias("identical"), "files")
 
 
 def series_gaps(facts: DataFrame) -> DataFrame:
