@@ -153,3 +153,20 @@ def test_design_matrix_shapes(spark):
     assert max(r.t for r in rows if r.is_history) == pytest.approx(1.0)
     winter_rows = [r for r in rows if not r.is_winter]
     assert all(all(x == 0.0 for x in r.winter) for r in winter_rows)
+
+
+def test_series_of_similar_length_are_solved_together(monkeypatch):
+    months = pd.date_range("2018-01-01", periods=60, freq="MS")
+    early, late = months[:30], months[28:58]
+    rows = pd.concat([pd.DataFrame({"name": k, "ds": ds.date, "y": 100.0 + 3 * np.arange(30) + 9 * np.cos(ds.month)})
+                      for k, ds in (("a", early), ("b", late))], ignore_index=True)
+    options = ["name"], list(forecast.CHANGEPOINTS), forecast.PRIOR_SCALE
+    alone = pd.concat([next(forecast_model.fit_batches(iter([rows[rows.name == k]]), *options)) for k in "ab"], ignore_index=True)
+    stacks, solve = [], forecast_model.fit_many
+    monkeypatch.setattr(forecast_model, "fit_many", lambda t, *a, **k: stacks.append(len(t)) or solve(t, *a, **k))
+    together = next(forecast_model.fit_batches(iter([rows]), *options))
+    # They differ in the number of changepoints inside their history.
+    assert stacks == [2] and len({len(d) for d in together.delta}) == 2
+    for column in ("k", "m", "sigma", "delta", "beta"):
+        for one, other in zip(alone[column], together[column]):
+            assert np.allclose(one, other, rtol=1e-9, atol=1e-9)

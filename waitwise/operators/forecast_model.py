@@ -41,6 +41,7 @@ SIGMA_PRIOR = 0.01
 # A series has converged after so many steps in a row that lower its objective by less than this share.
 CALM_STEPS = 3
 TOLERANCE = 1e-9
+ROUNDING = 1e-13
 # Far more steps than any series needs; one that gets there is not marked as converged.
 MAX_STEPS = 20_000
 # Rows of sorted series that are solved at a time.
@@ -132,7 +133,8 @@ def fit_many(t: np.ndarray, y: np.ndarray, X: np.ndarray, cp_t: np.ndarray, prio
         new[:, 2:][new[:, 2:] * side < 0] = 0.0
         then = solved(new, sigma2, *data)
         before, after = 0.5 * rss + sigma2 * prior, 0.5 * then[6] + sigma2 * then[7]
-        better = after <= before
+        # At the mode a step changes the objective by rounding only; it must not count as a failed one.
+        better = after <= before * (1.0 + ROUNDING)
         now = tuple(np.where(better.reshape(-1, *[1] * (a.ndim - 1)), b, a) for a, b in zip(now, then))
         damping = np.where(better, np.maximum(damping / 10.0, 1e-12), damping * 10.0)
         old, sigma2 = sigma2, (now[6] + SIGMA_PRIOR ** 2) / (data[3] + 1)
@@ -179,9 +181,9 @@ def _starts(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
     return np.r_[0, np.flatnonzero((codes[1:] != codes[:-1]).any(axis=1)) + 1]
 
 
-def _filled(parts: list[np.ndarray], n: int) -> np.ndarray:
-    """The arrays stacked, each filled up with zeros to length ``n``."""
-    out = np.zeros((len(parts), n, *parts[0].shape[1:]))
+def _filled(parts: list[np.ndarray], n: int, value: float = 0.0) -> np.ndarray:
+    """The arrays stacked, each filled up with ``value`` to length ``n``."""
+    out = np.full((len(parts), n, *parts[0].shape[1:]), value)
     for row, part in zip(out, parts):
         row[:len(part)] = part
     return out
@@ -210,14 +212,16 @@ def _fit_series(rows: pd.DataFrame, keys: list[str], changepoints: list[str], pr
         cp_t = (cps - ds[0]).astype(int) / span
         row.update({"status": "ok", "span_days": span, "y_scale": scale, "changepoints": cps.astype(object).tolist(),
                     "cp_t": cp_t.tolist()})
-        stacks[-(-len(ds) // LENGTH_STEP) * LENGTH_STEP, len(cps)].append(
-            (row, (ds - ds[0]).astype(int) / span, y / scale, season, cp_t))
-    for (n, n_cp), stack in stacks.items():
+        stacks[-(-len(ds) // LENGTH_STEP) * LENGTH_STEP].append((row, (ds - ds[0]).astype(int) / span, y / scale, season, cp_t))
+    # A changepoint at the end of the history changes nothing, so it can fill up those of a series. Their number is
+    # the same in every stack, for a series' result must not depend on the others.
+    n_cp = auto_changepoints if auto_changepoints > 0 else len(fixed)
+    for n, stack in stacks.items():
         fitted, t, y, season, cp_t = zip(*stack)
-        solved = fit_many(_filled(t, n), _filled(y, n), _filled(season, n), np.stack(cp_t), prior_scale,
+        solved = fit_many(_filled(t, n), _filled(y, n), _filled(season, n), _filled(cp_t, n_cp, 1.0), prior_scale,
                           months=np.array([len(one) for one in y]))
-        for row, z, sigma, converged in zip(fitted, *solved):
-            row.update({"m": z[0], "k": z[1], "delta": z[2:2 + n_cp].tolist(), "beta": z[2 + n_cp:].tolist(),
+        for row, own, z, sigma, converged in zip(fitted, cp_t, *solved):
+            row.update({"m": z[0], "k": z[1], "delta": z[2:2 + len(own)].tolist(), "beta": z[2 + n_cp:].tolist(),
                         "sigma": sigma, "converged": bool(converged)})
     return pd.DataFrame(fits, columns=[*keys, *[c for c, _ in COEF_COLUMNS]])
 
