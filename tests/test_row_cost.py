@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from waitwise.functions.exact import share_pct
+from waitwise.functions.text import INTEGER_PATTERN
 from waitwise.operators.audits import duplicate_key_audit
-from waitwise.operators.transform import COUNT_COLUMNS, with_wait_metrics
+from waitwise.operators.transform import COUNT_COLUMNS, transform_releases, with_wait_metrics
+from waitwise.sources.landing_folder import SUCCESSIONS_SCHEMA
 from waitwise.sources.releases import RAW_FIELDS, parse_landing_lines
+from waitwise.streaming.landings import RAW_SCHEMA
 
 # HotSpot interprets longer methods for good.
 LONGEST_COMPILED = 8000
@@ -58,3 +61,11 @@ def test_repeated_keys_are_found_with_one_exchange_of_the_facts(spark, static_pl
     plan = found._jdf.queryExecution().executedPlan().toString()
     # What follows the filter on repeats handles those only.
     assert plan[plan.rindex("n_rows"):].count("Exchange") == 1
+
+
+def test_periods_and_counts_are_read_once_per_row(spark, static_plans):
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    plan = transform_releases(raw, spark.createDataFrame([], SUCCESSIONS_SCHEMA), 0)._jdf.queryExecution().optimizedPlan().toString()
+    # Filters on the date and the total must not repeat the expressions that read them.
+    assert plan.count("MMMM yyyy") == plan.count("d MMMM yyyy") + 1 == 2
+    assert plan.count(INTEGER_PATTERN) == len(COUNT_COLUMNS)
