@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waitwise.functions.exact import share_pct
 from waitwise.functions.text import INTEGER_PATTERN
+from waitwise.operators import forecast, forecast_model
 from waitwise.operators.audits import duplicate_key_audit
 from waitwise.operators.transform import COUNT_COLUMNS, transform_releases, with_wait_metrics
 from waitwise.sources.landing_folder import SUCCESSIONS_SCHEMA
@@ -69,3 +70,12 @@ def test_periods_and_counts_are_read_once_per_row(spark, static_plans):
     # Filters on the date and the total must not repeat the expressions that read them.
     assert plan.count("MMMM yyyy") == plan.count("d MMMM yyyy") + 1 == 2
     assert plan.count(INTEGER_PATTERN) == len(COUNT_COLUMNS)
+
+
+def test_forecasts_are_compiled_arithmetic(spark, static_plans):
+    frame = spark.createDataFrame([], "series string, ds date")
+    coefs = spark.createDataFrame([], ", ".join(["series string", *[f"{c} {t}" for c, t in forecast_model.COEF_COLUMNS]]))
+    forecasts = forecast.forecast_predict(frame, coefs, ["series"])
+    # Functions on arrays are interpreted for each element; with them, every date takes more than twice as long.
+    assert "zip_with" not in forecasts._jdf.queryExecution().optimizedPlan().toString()
+    assert _longest_method(spark, forecasts) < LONGEST_COMPILED

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from operator import add
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -172,12 +173,8 @@ def forecast_fit(series: DataFrame, keys: list[str], changepoints=CHANGEPOINTS,
             .mapInPandas(fit, _coef_schema(keys, key_types)))
 
 
-def _sum_array(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def _weighted(weights: Column, terms: Column) -> Column:
-    return _sum_array(F.zip_with(weights, terms, lambda b, x: b * x))
+def _weighted(weights: list[str], terms: list[Column]) -> Column:
+    return reduce(add, [F.col(w) * x for w, x in zip(weights, terms)])
 
 
 def forecast_predict(frame: DataFrame, coefs: DataFrame, keys: list[str]) -> DataFrame:
@@ -191,37 +188,37 @@ def forecast_predict(frame: DataFrame, coefs: DataFrame, keys: list[str]) -> Dat
     changes drawn like the fitted ones (rate = changepoints per history span,
     size = mean absolute fitted change).
     """
-    j = _null_safe_join(frame, coefs, keys, "left")
-    ok = F.col("status") == "ok"
-    t = F.when(F.col("span_days") > 0, F.datediff("ds", "first_ds") / F.col("span_days")).otherwise(F.lit(0.0))
+    # What depends on the series only is worked out once per series. Seasonal weights become columns of their own, as
+    # plain arithmetic on columns is compiled, while Spark interprets functions on arrays element by element.
+    weights = [f"_b{i}" for i in range(2 * (YEARLY_ORDER + WINTER_ORDER))]
+    size = F.aggregate("delta", F.lit(0.0), lambda acc, x: acc + F.abs(x)) / F.size("delta")
+    fits = coefs.select(*keys, "status", *[F.col(c).alias(f"_{c}") for c in ("first_ds", "span_days", "y_scale", "m", "k", "sigma")],
+                        F.arrays_zip(F.col("cp_t").alias("at"), F.col("delta").alias("change")).alias("_changes"),
+                        F.when(F.size("delta") > 0, F.size("cp_t") * size * size).otherwise(F.lit(0.0)).alias("_spread"),
+                        *[F.get("beta", i).alias(w) for i, w in enumerate(weights)])
+    j = _null_safe_join(frame, fits, keys, "left")
+    kept = [*frame.columns, "status"]
+    t = F.when(F.col("_span_days") > 0, F.datediff("ds", "_first_ds") / F.col("_span_days")).otherwise(F.lit(0.0))
+    winter = _weighted(weights[2 * YEARLY_ORDER:], _fourier(F.col("ds"), WINTER_ORDER))
     staged = with_staged(j, {
         "_t": t,
-        "_yearly": _weighted(F.slice("beta", 1, 2 * YEARLY_ORDER), yearly_terms(F.col("ds"))),
-        "_winter": _weighted(F.slice("beta", 2 * YEARLY_ORDER + 1, 2 * WINTER_ORDER), winter_terms(F.col("ds"))),
-    })
+        "_yearly": _weighted(weights[:2 * YEARLY_ORDER], _fourier(F.col("ds"), YEARLY_ORDER)),
+        "_winter": F.when(is_winter(F.col("ds")), winter).otherwise(F.lit(0.0)),
+    }, keep=[*kept, "_y_scale", "_m", "_k", "_sigma", "_changes", "_spread"])
     tt = F.col("_t")
-    hinge = _sum_array(F.zip_with("cp_t", "delta", lambda s, d: d * F.greatest(tt - s, F.lit(0.0))))
+    hinge = F.aggregate("_changes", F.lit(0.0), lambda acc, c: acc + c["change"] * F.greatest(tt - c["at"], F.lit(0.0)))
     staged = with_staged(staged, {
-        "_g": F.col("m") + F.col("k") * tt + hinge,
+        "_g": F.col("_m") + F.col("_k") * tt + hinge,
         "_s": F.lit(1.0) + F.col("_yearly") + F.col("_winter"),
-        "_lam": F.when(F.size("delta") > 0,
-                       F.aggregate("delta", F.lit(0.0), lambda acc, x: acc + F.abs(x)) / F.size("delta"))
-                 .otherwise(F.lit(0.0)),
-    })
+    }, keep=[*kept, "_y_scale", "_sigma", "_spread", "_t", "_yearly", "_winter"])
+    ok = F.col("status") == "ok"
     h = F.greatest(tt - F.lit(1.0), F.lit(0.0))
-    trend_var = F.lit(2.0) * F.size("cp_t") * F.col("_lam") * F.col("_lam") * h * h * h / F.lit(3.0)
-    sd = F.sqrt(F.col("sigma") * F.col("sigma") + F.col("_s") * F.col("_s") * trend_var) * F.col("y_scale")
-    yhat = F.col("_g") * F.col("_s") * F.col("y_scale")
-    out = staged.withColumns({
-        "yhat": F.when(ok, yhat),
-        "trend": F.when(ok, F.col("_g") * F.col("y_scale")),
-        "yearly": F.when(ok, F.col("_yearly")),
-        "winter_pressure": F.when(ok, F.col("_winter")),
-        "_sd": F.when(ok, sd),
-    })
-    return (out.withColumn("yhat_lower", F.col("yhat") - F.lit(Z_95) * F.col("_sd"))
-            .withColumn("yhat_upper", F.col("yhat") + F.lit(Z_95) * F.col("_sd"))
-            .drop(*[c for c, _ in COEF_COLUMNS if c != "status"], "_t", "_yearly", "_winter", "_g", "_s", "_lam", "_sd"))
+    trend_var = F.lit(2.0) * F.col("_spread") * h * h * h / F.lit(3.0)
+    sd = F.sqrt(F.col("_sigma") * F.col("_sigma") + F.col("_s") * F.col("_s") * trend_var) * F.col("_y_scale")
+    yhat = F.col("_g") * F.col("_s") * F.col("_y_scale")
+    return staged.select(*kept, *[F.when(ok, value).alias(name) for name, value in (
+        ("yhat", yhat), ("trend", F.col("_g") * F.col("_y_scale")), ("yearly", F.col("_yearly")),
+        ("winter_pressure", F.col("_winter")), ("yhat_lower", yhat - F.lit(Z_95) * sd), ("yhat_upper", yhat + F.lit(Z_95) * sd))])
 
 
 # --- national forecast, errors, backtest, panel ---------------------------------------
