@@ -115,6 +115,23 @@ def test_fits_need_few_steps_and_filling_up_changes_nothing(monkeypatch):
         assert fitted(filled) == pytest.approx(fitted(z), abs=1e-5)
 
 
+def test_series_take_turns_and_failed_steps_cost_no_new_curvature(monkeypatch):
+    series = list(_stack([40, 40, 40, 40, 40]))
+    alone = [forecast_model.fit_many(*one, 0.05)[0][0] for one in series]
+    solve, systems = np.linalg.solve, {}
+
+    def counted(a, b):
+        kind = "step" if a.shape[-1] == 4 else "curvature" if b.shape[-1] == 4 else "season"
+        systems[kind] = systems.get(kind, 0) + len(a)
+        return solve(a, b)
+
+    monkeypatch.setattr(np.linalg, "solve", counted)
+    monkeypatch.setattr(forecast_model, "AT_ONCE", 2, raising=False)
+    together = forecast_model.fit_many(*[np.concatenate(parts) for parts in zip(*series)], 0.05)[0]
+    assert (together == alone).all()
+    assert systems["curvature"] < systems["step"]
+
+
 def test_series_that_span_batches(monkeypatch):
     monkeypatch.setattr(forecast_model, "BATCH_ROWS", 7)
     months = pd.date_range("2020-01-01", periods=9, freq="MS").date

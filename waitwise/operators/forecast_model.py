@@ -44,8 +44,9 @@ TOLERANCE = 1e-9
 ROUNDING = 1e-13
 # Far more steps than any series needs; one that gets there is not marked as converged.
 MAX_STEPS = 20_000
-# Rows of sorted series that are solved at a time.
+# Rows of sorted series that are prepared at a time, and series that are solved at a time.
 BATCH_ROWS = 50_000
+AT_ONCE = 96
 # Series are filled up to a multiple of so many months, to be solved together.
 LENGTH_STEP = 8
 Z_95 = 1.959963984540054
@@ -85,14 +86,14 @@ def fit_many(t: np.ndarray, y: np.ndarray, X: np.ndarray, cp_t: np.ndarray, prio
     base *= (np.arange(n) < months[:, None])[:, :, None]
     end = np.arange(B), months - 1
     slope = (y[end] - y[:, 0]) / (t[end] - t[:, 0])
-    trend = np.zeros((B, p))
-    trend[:, 0], trend[:, 1] = y[:, 0] - slope * t[:, 0], slope
+    first_trend = np.zeros((B, p))
+    first_trend[:, 0], first_trend[:, 1] = y[:, 0] - slope * t[:, 0], slope
     ridge = np.zeros(p)
     ridge[:2] = TREND_PRIOR_SD ** -2.0
     of_trend, of_season = np.arange(p), np.arange(q)
 
     def solved(trend, sigma2, base, X, y, _):
-        """The best seasonality for a trend, and what the next step needs."""
+        """The best seasonality for a trend, and how well both fit."""
         level = (base @ trend[:, :, None])[:, :, 0]
         A = X * level[:, :, None]
         At = A.transpose(0, 2, 1)
@@ -100,27 +101,37 @@ def fit_many(t: np.ndarray, y: np.ndarray, X: np.ndarray, cp_t: np.ndarray, prio
         G[:, of_season, of_season] += SEASONAL_PRIOR_SD ** -2.0 * sigma2[:, None]
         beta = np.linalg.solve(G, At @ (y - level)[:, :, None])[:, :, 0]
         season = 1.0 + (X @ beta[:, :, None])[:, :, 0]
-        resid = y - level * season
+        fitted = level * season
+        rss = ((y - fitted) ** 2).sum(axis=1)
         prior = (0.5 * (trend ** 2 * ridge).sum(axis=1) + 0.5 * SEASONAL_PRIOR_SD ** -2.0 * (beta ** 2).sum(axis=1)
                  + np.abs(trend[:, 2:]).sum(axis=1) / prior_scale)
-        return trend, beta, A, G, season, resid, (resid ** 2).sum(axis=1), prior
+        return trend, beta, G, season, fitted, rss, prior
 
-    variance = np.array([row[:k].var() for row, k in zip(y, months)])
-    sigma2 = np.maximum(variance, SIGMA_PRIOR ** 2)
-    coefs, sigma, converged, live = np.zeros((B, p + q)), np.zeros(B), np.zeros(B, bool), np.arange(B)
-    damping, calm, data = np.full(B, 1e-3), np.zeros(B, int), (base, X, y, months)
-    now = solved(trend, sigma2, *data)
-    for _ in range(MAX_STEPS):
-        trend, beta, A, G, season, resid, rss, prior = now
-        L = data[0] * season[:, :, None]
+    def curved(state, base, X, y, _):
+        """Curvature and slope of the squares in the trend while the seasonality follows it, and the curvature if it did not."""
+        _, _, G, season, fitted, _, _ = state
+        L = base * season[:, :, None]
         Lt = L.transpose(0, 2, 1)
-        C = Lt @ A - data[0].transpose(0, 2, 1) @ (data[1] * resid[:, :, None])
+        C = (base * (2.0 * fitted - y)[:, :, None]).transpose(0, 2, 1) @ X
         H = Lt @ L
-        H[:, of_trend, of_trend] += sigma2[:, None] * ridge
-        scale = H[:, of_trend, of_trend]
-        H -= C @ np.linalg.solve(G, C.transpose(0, 2, 1))
-        H[:, of_trend, of_trend] += damping[:, None] * scale
-        pull = (Lt @ resid[:, :, None])[:, :, 0] - sigma2[:, None] * ridge * trend
+        alone = H[:, of_trend, of_trend]
+        return H - C @ np.linalg.solve(G, C.transpose(0, 2, 1)), (Lt @ (y - fitted)[:, :, None])[:, :, 0], alone
+
+    variance = np.array([row[:k].var() for row, k in zip(y, months)])
+    first_sigma2 = np.maximum(variance, SIGMA_PRIOR ** 2)
+    coefs, sigma, converged = np.zeros((B, p + q)), np.zeros(B), np.zeros(B, bool)
+    # A few series are worked on at a time, so that their arrays stay in the processor's cache; the next one takes the
+    # place of each that is done.
+    every, live = (base, X, y, months), np.arange(min(B, AT_ONCE))
+    following = len(live)
+    data, sigma2 = [a[live] for a in every], first_sigma2[live]
+    damping, calm, steps = np.full(len(live), 1e-3), np.zeros(len(live), int), np.zeros(len(live), int)
+    now = list(solved(first_trend[live], sigma2, *data))
+    curve = list(curved(now, *data))
+    while len(live):
+        trend, rss, prior = now[0], now[5], now[6]
+        H, pull = curve[0].copy(), curve[1] - sigma2[:, None] * ridge * trend
+        H[:, of_trend, of_trend] += sigma2[:, None] * ridge + damping[:, None] * (curve[2] + sigma2[:, None] * ridge)
         # Under the Laplace prior a change stays zero unless the data pull harder than the prior.
         delta, force, limit = trend[:, 2:], pull[:, 2:], sigma2[:, None] / prior_scale
         side = np.sign(np.where(delta != 0, delta, force))
@@ -132,27 +143,39 @@ def fit_many(t: np.ndarray, y: np.ndarray, X: np.ndarray, cp_t: np.ndarray, prio
         new = trend + np.linalg.solve(H, (pull * free)[:, :, None])[:, :, 0]
         new[:, 2:][new[:, 2:] * side < 0] = 0.0
         then = solved(new, sigma2, *data)
-        before, after = 0.5 * rss + sigma2 * prior, 0.5 * then[6] + sigma2 * then[7]
+        before, after = 0.5 * rss + sigma2 * prior, 0.5 * then[5] + sigma2 * then[6]
         # At the mode a step changes the objective by rounding only; it must not count as a failed one.
         better = after <= before * (1.0 + ROUNDING)
-        now = tuple(np.where(better.reshape(-1, *[1] * (a.ndim - 1)), b, a) for a, b in zip(now, then))
+        for a, b in zip(now, then):
+            a[better] = b[better]
         damping = np.where(better, np.maximum(damping / 10.0, 1e-12), damping * 10.0)
-        old, sigma2 = sigma2, (now[6] + SIGMA_PRIOR ** 2) / (data[3] + 1)
+        old, sigma2 = sigma2, (now[5] + SIGMA_PRIOR ** 2) / (data[3] + 1)
         still = (before - after <= tolerance * before) & (np.abs(sigma2 - old) <= 1e-6 * old)
         calm = np.where(better, np.where(still, calm + 1, 0), calm)
+        steps += 1
         # The seasonality belongs to a sigma; after a marked change it is solved for again.
         moved = np.abs(sigma2 - old) > 0.01 * old
-        if moved.any():
-            for a, b in zip(now, solved(now[0][moved], sigma2[moved], *(a[moved] for a in data))):
-                a[moved] = b
         # With this much damping no step lowers the objective any further.
-        done = (calm >= CALM_STEPS) | (damping > 1e9)
-        coefs[live], sigma[live], converged[live] = np.hstack(now[:2]), np.sqrt(sigma2), done
-        if done.all():
-            break
+        settled = ((calm >= CALM_STEPS) | (damping > 1e9)) & ~moved
+        done = settled | (steps >= MAX_STEPS)
         if done.any():
-            live, damping, calm, sigma2 = live[~done], damping[~done], calm[~done], sigma2[~done]
-            data, now = tuple(a[~done] for a in data), tuple(a[~done] for a in now)
+            own = live[done]
+            coefs[own], sigma[own], converged[own] = np.hstack([now[0][done], now[1][done]]), np.sqrt(sigma2[done]), settled[done]
+            places = np.flatnonzero(done)[:B - following]
+            live[places] = np.arange(following, following + len(places))
+            following += len(places)
+            for a, b in zip((*data, now[0], sigma2), (*every, first_trend, first_sigma2)):
+                a[places] = b[live[places]]
+            damping[places], calm[places], steps[places], moved[places], done[places] = 1e-3, 0, 0, True, False
+            if done.any():
+                live, damping, calm, steps, sigma2, better, moved = (
+                    a[~done] for a in (live, damping, calm, steps, sigma2, better, moved))
+                data, now, curve = ([a[~done] for a in arrays] for arrays in (data, now, curve))
+        for changed, results, find in ((moved, now, lambda own: solved(now[0][moved], sigma2[moved], *own)),
+                                       (better | moved, curve, lambda own: curved([a[better | moved] for a in now], *own))):
+            if changed.any():
+                for a, b in zip(results, find([a[changed] for a in data])):
+                    a[changed] = b
     return coefs, sigma, converged
 
 
