@@ -72,6 +72,15 @@ def test_periods_and_counts_are_read_once_per_row(spark, static_plans):
     assert plan.count(INTEGER_PATTERN) == len(COUNT_COLUMNS)
 
 
+def test_quotes_are_looked_for_by_one_pass(spark, static_plans):
+    lines = spark.createDataFrame([(1, 2, 'a,"b, ""c""",d')], "file_id long, line_no int, line string")
+    landings = lines.select("file_id", F.lit("f").alias("source_file"),
+                            *[F.lit(i + 1).alias(f"pos_{c}") for i, (c, _) in enumerate(RAW_FIELDS)])
+    rows = parse_landing_lines(lines, landings, 1)
+    assert [tuple(r)[2:5] for r in rows.collect()] == [("a", 'b, "c"', "d")]
+    assert "instr(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_forecasts_are_compiled_arithmetic(spark, static_plans):
     frame = spark.createDataFrame([], "series string, ds date")
     coefs = spark.createDataFrame([], ", ".join(["series string", *[f"{c} {t}" for c, t in forecast_model.COEF_COLUMNS]]))
